@@ -16,3 +16,15 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small derived frame to the shared checkpoint folder and read it from there.
+
+    Used for dimension-sized results that many branches of a plan reuse (the account
+    closure, per-account bucket sums). The lineage is cut, so the work behind them
+    runs once, and the files survive the loss of an executor.
+    """
+    from ledgerlens.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
+from ledgerlens.functions.bounded import materialize
 from ledgerlens.functions.money import MONEY, zero, money_sum, natural_sign
 from ledgerlens.operators.calendar import (assign_bucket, bucket_bounds, opening_buckets,
                                            period_cuts, periods_with_buckets, request_periods)
-from ledgerlens.operators.chart import BALANCE_SHEET_ROOTS, account_nodes, closure_from_nodes
+from ledgerlens.operators.chart import BALANCE_SHEET_ROOTS, closure_from_nodes
 from ledgerlens.operators.filters import (cost_center_project_filter, dimension_filter,
                                           finance_book_filter)
 from ledgerlens.sources.ledger import clean_lines
@@ -89,7 +90,7 @@ def compute_balances(tables: Tables, request: ReportRequest,
     currency, rounded half up to 2 places before any roll-up.
     """
     periods = request_periods(tables.companies, tables.fiscal_years, request)
-    nodes = account_nodes(tables.chart)
+    nodes = tables.nodes()
     with_periods = periods.select("company").distinct()
     sheet_nodes = (nodes.where(F.col("root_type").isin(*BALANCE_SHEET_ROOTS))
                    .join(with_periods, "company", "left_semi"))
@@ -98,8 +99,9 @@ def compute_balances(tables: Tables, request: ReportRequest,
     cuts = period_cuts(periods)
     bounds = bucket_bounds(cuts)
     totals = bucket_totals(request_lines(tables, request), cuts)
-    movements = totals.join(nodes.select("company", "account", "root_type"),
-                            ["company", "account"])
+    # Accounts x buckets rows: materialised once, read by every amount below.
+    movements = materialize(totals.join(nodes.select("company", "account", "root_type"),
+                                        ["company", "account"]))
     bucket_periods = periods_with_buckets(periods, bounds, request.accumulated_values)
     amounts = period_amounts(movements, bucket_periods)
 

@@ -41,6 +41,22 @@ def company_fiscal_years(companies: DataFrame, fiscal_years: DataFrame) -> DataF
     return own.unionByName(inherited.select("company", *cols))
 
 
+def company_fiscal_year_rows(companies: DataFrame, fiscal_years: DataFrame) -> DataFrame:
+    """Like ``company_fiscal_years`` but before de-duplication: adds ``copies``, the
+    number of identical rows behind each year."""
+    cols = ["fiscal_year", "year_start_date", "year_end_date"]
+    active = fiscal_years.where(~F.coalesce(F.col("disabled"), F.lit(False)))
+    counted = active.groupBy("company", *cols).agg(F.count(F.lit(1)).alias("copies"))
+    names = companies.select("company").distinct()
+    own = counted.where(F.col("company").isNotNull()).join(names, "company", "left_semi")
+    shared = (counted.where(F.col("company").isNull()).drop("company")
+              .withColumn("_scope", F.lit(SHARED)))
+    without_own = (names.join(own.select("company").distinct(), "company", "left_anti")
+                   .withColumn("_scope", F.lit(SHARED)))
+    inherited = without_own.join(F.broadcast(shared), "_scope").drop("_scope")
+    return own.unionByName(inherited.select("company", *cols, "copies"))
+
+
 def _with_year_start(periods: DataFrame, years: DataFrame) -> DataFrame:
     """Attach the start of the fiscal year containing each period's from_date."""
     y = years.select(F.col("company").alias("_c"), F.col("year_start_date").alias("_ys"),
@@ -236,3 +252,24 @@ def containing_year(lines: DataFrame, years: DataFrame, date_col: str = "posting
             .withColumn("year_start_date", F.col("_y.year_start_date"))
             .withColumn("year_end_date", F.col("_y.year_end_date"))
             .drop("_y", "_years"))
+
+
+def period_assignment(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Put each line in a period, or in a brought-forward bucket.
+
+    ``periods`` carries first_year_start (see ``date_range_periods``). period_idx is
+    -1 before the first fiscal-year start, 0 from there to the day before period 1,
+    i inside period i; lines after the last period get no row. The per-company
+    bounds are one small array, broadcast, so this is a map-side lookup.
+    """
+    bounds = periods.groupBy("company").agg(
+        F.array_sort(F.collect_list("from_date")).alias("_starts"),
+        F.max("to_date").alias("_end"),
+        F.first("first_year_start", ignorenulls=True).alias("_fys"))
+    d = F.col("posting_date")
+    idx = (F.when(F.col("_fys").isNotNull() & (d < F.col("_fys")), F.lit(-1))
+           .otherwise(F.size(F.filter("_starts", lambda s: s <= d))))
+    return (lines.join(F.broadcast(bounds), "company")
+            .where(d <= F.col("_end"))
+            .withColumn("period_idx", idx.cast("int"))
+            .drop("_starts", "_end", "_fys"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ledgerlens.functions.bounded import materialize
 from ledgerlens.functions.money import MONEY
 from ledgerlens.operators.balances import (Balances, compute_balances, hierarchy_rollup,
                                            opening_rollup, section_totals)
@@ -143,7 +144,8 @@ def statement(tables: Tables, request: ReportRequest, rate: DataFrame | None = N
         out = relabel(out)
     if rate is not None:
         out = out.withColumn("currency", F.lit(request.presentation_currency))
-    return out.select(*LONG_COLUMNS)
+    # Accounts x periods rows, read by several views of one job: materialise once.
+    return materialize(out.select(*LONG_COLUMNS))
 
 
 def sheet(long: DataFrame) -> DataFrame:

@@ -41,12 +41,13 @@ def current_versions(gl: DataFrame, columns: list[str] | None = None) -> DataFra
             .select("entry_id", *[F.col("_v")[c].alias(c) for c in rest]))
 
 
-def account_status(chart: DataFrame) -> DataFrame:
+def account_status(chart: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Every chart account with whether it is reachable from a root and a group.
 
     Columns: company, account, reachable, is_group.
     """
-    reach = account_nodes(chart).select("company", "account", F.lit(True).alias("_r"))
+    nodes = nodes if nodes is not None else account_nodes(chart)
+    reach = nodes.select("company", "account", F.lit(True).alias("_r"))
     return (chart.select("company", "account", "is_group")
             .join(reach, ["company", "account"], "left")
             .select("company", "account", F.coalesce("_r", F.lit(False)).alias("reachable"),
@@ -55,7 +56,7 @@ def account_status(chart: DataFrame) -> DataFrame:
 
 def _with_reason(lines: DataFrame, tables: Tables) -> DataFrame:
     known = tables.companies.select("company", F.lit(True).alias("_known")).distinct()
-    status = account_status(tables.chart)
+    status = account_status(tables.chart, tables.nodes())
     # Both sides are dimension tables: companies and charts of accounts.
     j = (lines.join(F.broadcast(known), "company", "left")
          .join(F.broadcast(status), ["company", "account"], "left"))

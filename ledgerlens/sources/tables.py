@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +25,20 @@ class Tables:
     rates: DataFrame | None = None
     edits: DataFrame | None = None
     requests: DataFrame | None = None
+    _memo: dict = field(default_factory=dict, compare=False, repr=False)
 
     def with_(self, **changes) -> "Tables":
-        return replace(self, **changes)
+        return replace(self, _memo={}, **changes)
+
+    def nodes(self) -> DataFrame:
+        """Reachable accounts of the chart (see ``account_nodes``), computed once and
+        materialised: many parts of a plan read them, and the recursive walk should
+        run once per job."""
+        if "nodes" not in self._memo:
+            from ledgerlens.functions.bounded import materialize
+            from ledgerlens.operators.chart import account_nodes
+            self._memo["nodes"] = materialize(account_nodes(self.chart))
+        return self._memo["nodes"]
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:

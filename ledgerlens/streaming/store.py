@@ -1,0 +1,97 @@
+"""A persistent table of current ledger versions, keyed by entry_id.
+
+Rows live in Parquet partitioned by ``bucket = pmod(xxhash64(entry_id), buckets)``.
+An upsert rewrites only the buckets its rows fall into: it reads those buckets,
+keeps the latest version of each entry_id (new rows win ties), cuts the lineage
+with ``checkpoint()`` into the session's shared checkpoint folder, and overwrites
+just those partitions. Replaying a delivery changes nothing, and commit markers
+record which deliveries are done so a restart resumes after the last one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+
+from ledgerlens.session import checkpoint_dir
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a committed Parquet table exists at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def latest(rows: DataFrame, key: str = "entry_id", order: str = "modified",
+           tie: str | None = None) -> DataFrame:
+    """One row per key: the greatest ``order`` (then ``tie``) wins."""
+    cols = [c for c in rows.columns if c != key]
+    by = F.struct(order, tie) if tie else F.col(order)
+    return (rows.groupBy(key).agg(F.max_by(F.struct(*cols), by).alias("_v"))
+            .select(key, *[F.col("_v")[c].alias(c) for c in cols]))
+
+
+class VersionStore:
+    """Current versions of ledger lines under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.table = f"{self.root}/current"
+        self.commit_log = f"{self.root}/_commits"
+
+    # -- bookkeeping
+    def committed(self) -> set[int]:
+        if not exists(self.spark, self.commit_log):
+            return set()
+        return {r["delivery"] for r in self.spark.read.parquet(self.commit_log).collect()}
+
+    def mark(self, delivery: int) -> None:
+        (self.spark.createDataFrame([(int(delivery),)], "delivery long")
+         .write.mode("append").parquet(self.commit_log))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.table)
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("entry_id"), F.lit(self.buckets))
+                               .cast("int"))
+
+    # -- the upsert
+    def previous(self, new: DataFrame, touched: list[int]) -> DataFrame | None:
+        """Stored rows of the touched buckets, or None for an empty store."""
+        if not exists(self.spark, self.table):
+            return None
+        return self.read().where(F.col("bucket").isin(touched))
+
+    def merge(self, delivery: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The new content of the touched buckets, materialised, and the bucket list."""
+        checkpoint_dir(self.spark)
+        new = self.with_bucket(latest(delivery))
+        touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
+        old = self.previous(new, touched)
+        if old is None:
+            merged = new
+        else:
+            both = (old.withColumn("_new", F.lit(0))
+                    .unionByName(new.select(*old.columns).withColumn("_new", F.lit(1))))
+            merged = latest(both, tie="_new").drop("_new")
+        # Cut the lineage to the stored files before overwriting them.
+        return merged.checkpoint(eager=True), touched
+
+    def write(self, merged: DataFrame, path: str | None = None) -> None:
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(path or self.table))
+
+    def upsert(self, delivery: DataFrame, delivery_id: int) -> DataFrame | None:
+        """Apply one delivery; returns the merged touched buckets (None when skipped)."""
+        if delivery_id in self.committed():
+            return None
+        merged, _ = self.merge(delivery)
+        self.write(merged)
+        self.mark(delivery_id)
+        return merged
