@@ -186,3 +186,14 @@ def fiscal_year_validation(years: DataFrame) -> DataFrame:
     gap = ordered.where(F.col("_next_start") > F.date_add(F.coalesce("_reach", "year_end_date"), 1)).select(
         "company", "fiscal_year", F.lit("gap").alias("problem"))
     return repeated.unionByName(overlap).unionByName(gap).unionByName(bad_range).distinct()
+
+
+def ledger_control_totals(lines: DataFrame) -> DataFrame:
+    """Control totals of a ledger: postings, total debit and credit, accounts used and
+    the date range. One row."""
+    return lines.agg(
+        F.count(F.lit(1)).alias("postings"),
+        money_sum("debit").alias("total_debit"), money_sum("credit").alias("total_credit"),
+        F.count_distinct("account").alias("accounts"),
+        F.min("posting_date").alias("first_date"), F.max("posting_date").alias("last_date"),
+    )

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.functions.bounded import materialize
 from ledgerlens.functions.money import MONEY, zero, money_sum, natural_sign
-from ledgerlens.operators.calendar import (assign_bucket, bucket_bounds, opening_buckets,
-                                           period_cuts, periods_with_buckets, request_periods)
+from ledgerlens.operators.calendar import (assign_bucket, bucket_bounds, date_cuts,
+                                           opening_buckets, period_cuts, periods_with_buckets,
+                                           request_periods)
 from ledgerlens.operators.chart import BALANCE_SHEET_ROOTS, closure_from_nodes
 from ledgerlens.operators.filters import (cost_center_project_filter, dimension_filter,
                                           finance_book_filter)
@@ -187,3 +188,48 @@ def period_movements(b: Balances) -> DataFrame:
 def accumulated_balances(b: Balances) -> DataFrame:
     """Opening balance plus running movements: company, account, period_idx, balance."""
     return b.leaf.withColumnRenamed("amount", "balance")
+
+
+def section_totals_at(lines: DataFrame, nodes: DataFrame, as_of: DataFrame) -> DataFrame:
+    """Asset, liability and equity totals of companies at given dates.
+
+    ``lines``: company, account, posting_date, debit, credit (already selected);
+    ``nodes``: company, account, root_type; ``as_of``: company, as_of. Lines are
+    bucketed against the day after each date, so the ledger is summed once.
+    Columns: company, as_of, root_type, amount (0 for a section without lines; a
+    section appears when the company has an account under it).
+    """
+    dates = as_of.select("company", "as_of").distinct()
+    cuts = date_cuts(dates.select("company", F.date_add("as_of", 1).alias("cut_date")))
+    sheet = nodes.where(F.col("root_type").isin(*BALANCE_SHEET_ROOTS)).select(
+        "company", "account", "root_type")
+    signed = (bucket_totals(lines, cuts).join(sheet, ["company", "account"])
+              .groupBy("company", "root_type", "bucket")
+              .agg(F.sum((F.col("debit") - F.col("credit")) * natural_sign("root_type"))
+                   .alias("_net")))
+    bounds = bucket_bounds(cuts)
+    with_bounds = signed.join(bounds, ["company", "bucket"])
+    sums = (dates.join(with_bounds, (dates.company == with_bounds.company) &
+                       (with_bounds.hi <= F.date_add(dates.as_of, 1)))
+            .groupBy(dates.company, dates.as_of, with_bounds.root_type)
+            .agg(F.sum("_net").cast(MONEY).alias("amount")))
+    grid = dates.join(sheet.select("company", "root_type").distinct(), "company")
+    return (grid.join(sums, ["company", "as_of", "root_type"], "left")
+            .select("company", "as_of", "root_type",
+                    F.coalesce("amount", zero()).alias("amount")))
+
+
+def section_figures(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Section totals side by side with profit = A - L - E (missing sections count 0).
+
+    Columns: keys, assets, liabilities, equity, profit.
+    """
+    def pick(rt):
+        return F.coalesce(F.sum(F.when(F.col("root_type") == rt, F.col("amount"))), zero())
+    wide = totals.groupBy(*keys).agg(pick("Asset").alias("assets"),
+                                     pick("Liability").alias("liabilities"),
+                                     pick("Equity").alias("equity"))
+    return wide.select(*keys, *[F.col(c).cast(MONEY).alias(c)
+                                for c in ("assets", "liabilities", "equity")],
+                       (F.col("assets") - F.col("liabilities") - F.col("equity"))
+                       .cast(MONEY).alias("profit"))

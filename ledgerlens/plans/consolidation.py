@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlens.functions.money import MONEY, natural_sign, zero
-from ledgerlens.operators.balances import bucket_totals, request_lines
-from ledgerlens.operators.calendar import bucket_bounds, date_cuts, request_periods
-from ledgerlens.operators.chart import BALANCE_SHEET_ROOTS
+from ledgerlens.functions.money import MONEY, zero
+from ledgerlens.operators.balances import request_lines, section_totals_at
+from ledgerlens.operators.calendar import request_periods
 from ledgerlens.operators.companies import company_tree
 from ledgerlens.operators.currency import rate_as_of
 from ledgerlens.sources.tables import Tables
@@ -20,31 +19,11 @@ from ledgerlens.spec import ReportRequest
 
 
 def section_totals_as_of(tables: Tables, request: ReportRequest, as_of: DataFrame) -> DataFrame:
-    """Section totals of companies at given dates.
+    """Section totals of companies at given dates, over the request's lines.
 
-    ``as_of``: company, as_of (dates). Columns: company, as_of, root_type, amount; a
-    section appears when the company has a reachable account under it.
+    ``as_of``: company, as_of. Columns: company, as_of, root_type, amount.
     """
-    dates = as_of.select("company", "as_of").distinct()
-    cuts = date_cuts(dates.select("company", F.date_add("as_of", 1).alias("cut_date")))
-    nodes = tables.nodes().where(F.col("root_type").isin(*BALANCE_SHEET_ROOTS))
-    totals = (bucket_totals(request_lines(tables, request), cuts)
-              .join(nodes.select("company", "account", "root_type"), ["company", "account"]))
-    signed = (totals.groupBy("company", "root_type", "bucket")
-              .agg(F.sum((F.col("debit") - F.col("credit")) * natural_sign("root_type"))
-                   .alias("_net")))
-    bounds = bucket_bounds(cuts)
-    with_bounds = signed.join(bounds, ["company", "bucket"])
-    sums = (dates.join(with_bounds, (dates.company == with_bounds.company) &
-                       (with_bounds.hi <= F.date_add(dates.as_of, 1)))
-            .groupBy(dates.company, dates.as_of, with_bounds.root_type)
-            .agg(F.sum("_net").cast(MONEY).alias("amount"))
-            .select(F.col("company"), "as_of", "root_type", "amount"))
-    sections = nodes.select("company", "root_type").distinct()
-    grid = dates.join(sections, "company")
-    return (grid.join(sums, ["company", "as_of", "root_type"], "left")
-            .select("company", "as_of", "root_type",
-                    F.coalesce("amount", zero()).alias("amount")))
+    return section_totals_at(request_lines(tables, request), tables.nodes(), as_of)
 
 
 def consolidated_summary(tables: Tables, request: ReportRequest) -> DataFrame:

@@ -6,10 +6,34 @@ are common table expressions for the default request; query constants start with
 ``WITH RECURSIVE`` followed by ``LEDGER_CTES``.
 """
 
+# Default-request periods: each company's fiscal years starting in 2021 to 2023.
+FISCAL_YEAR_PERIODS = """
+  SELECT company,
+         (row_number() OVER (PARTITION BY company ORDER BY year_start_date, fiscal_year))::INT AS period_idx,
+         fiscal_year AS period_key, year_start_date AS from_date, year_end_date AS to_date,
+         year_start_date
+  FROM years WHERE year(year_start_date) BETWEEN 2021 AND 2023
+"""
+
+# Yearly periods cut from 2021-04-01 to 2023-09-30, the last one clipped.
+DATE_RANGE_PERIODS = """
+  SELECT company, period_idx, 'p' || strftime(to_date, '%Y%m%d') AS period_key, from_date, to_date,
+         (SELECT min(y.year_start_date) FROM years y WHERE y.company = x.company
+            AND x.from_date BETWEEN y.year_start_date AND y.year_end_date) AS year_start_date
+  FROM (
+    SELECT co.company, (i + 1)::INT AS period_idx,
+           (DATE '2021-04-01' + to_months((12 * i)::INT))::DATE AS from_date,
+           least((DATE '2021-04-01' + to_months((12 * (i + 1))::INT))::DATE - 1, DATE '2023-09-30') AS to_date
+    FROM companies co, range(0, 3) r(i)) x
+"""
+
+ACCUMULATED = "r.posting_date <= p.to_date"
+PERIODIC = "r.posting_date BETWEEN p.from_date AND p.to_date"
+
 # Reachable accounts with their root's type, depth and path; current versions;
-# validity; clean lines; fiscal years per company; default-request periods and
-# book-filtered lines.
-LEDGER_CTES = """
+# validity; clean lines; fiscal years per company; the request's periods and
+# book-filtered lines; the balance sheet.
+_LEDGER_CTES = """
 tree(company, account, root_account, root_type, depth, path) AS (
   SELECT company, account, account, root_type, 0, [account]
   FROM chart_accounts WHERE parent_account IS NULL
@@ -63,13 +87,7 @@ years AS (
               WHERE company IS NULL AND NOT disabled) f
   WHERE co.company NOT IN (SELECT company FROM own_years)
 ),
-periods AS (
-  SELECT company,
-         (row_number() OVER (PARTITION BY company ORDER BY year_start_date, fiscal_year))::INT AS period_idx,
-         fiscal_year AS period_key, year_start_date AS from_date, year_end_date AS to_date,
-         year_start_date
-  FROM years WHERE year(year_start_date) BETWEEN 2021 AND 2023
-),
+periods AS ({periods}),
 req AS (
   SELECT c.* FROM clean c JOIN companies co ON co.company = c.company
   WHERE c.finance_book IS NULL OR c.finance_book = co.default_finance_book
@@ -83,7 +101,7 @@ leaf AS (
     coalesce(sum(CASE WHEN n.root_type = 'Asset' THEN r.debit - r.credit
                       ELSE r.credit - r.debit END), 0)::DECIMAL(28,2) AS amount
   FROM sheet_nodes n JOIN periods p ON p.company = n.company
-  LEFT JOIN req r ON r.company = n.company AND r.account = n.account AND r.posting_date <= p.to_date
+  LEFT JOIN req r ON r.company = n.company AND r.account = n.account AND {window}
   WHERE NOT n.is_group
   GROUP BY n.company, n.account, n.root_type, p.period_idx
 ),
@@ -150,7 +168,14 @@ sheet AS (
 """
 
 
-def with_ledger(body: str) -> str:
+def ledger_ctes(periods: str = FISCAL_YEAR_PERIODS, window: str = ACCUMULATED) -> str:
+    return _LEDGER_CTES.replace("{periods}", periods).replace("{window}", window)
+
+
+LEDGER_CTES = ledger_ctes()
+
+
+def with_ledger(body: str, periods: str = FISCAL_YEAR_PERIODS, window: str = ACCUMULATED) -> str:
     """A complete statement: the ledger CTEs, then ``body``'s extra CTEs and SELECT.
 
     ``body`` either starts with ``SELECT`` or with further ``name AS (...)`` CTEs
@@ -158,4 +183,52 @@ def with_ledger(body: str) -> str:
     """
     body = body.strip()
     sep = " " if body.upper().startswith("SELECT") else ",\n"
-    return "WITH RECURSIVE " + LEDGER_CTES.strip() + sep + body
+    return "WITH RECURSIVE " + ledger_ctes(periods, window).strip() + sep + body
+
+
+LEDGER_INGEST_SQL = with_ledger("""
+SELECT entry_id, company, account, posting_date, debit, credit, net, voucher_type, voucher_no,
+       party_type, party, cost_center, project, finance_book, branch, remarks, created_at, modified
+FROM clean
+""")
+
+POSTING_VALIDATION_SQL = with_ledger("""
+SELECT entry_id, company, account, reason FROM checked WHERE reason IS NOT NULL
+""")
+
+LEDGER_SCAN_SQL = with_ledger("""
+SELECT r.entry_id, r.company, r.account, r.posting_date, r.debit, r.credit
+FROM req r JOIN (SELECT company, max(to_date) AS report_end FROM periods GROUP BY company) e
+  ON e.company = r.company
+WHERE r.posting_date <= e.report_end
+""")
+
+FINANCE_BOOK_FILTER_SQL = with_ledger("""
+SELECT c.entry_id, c.company, c.finance_book
+FROM clean c JOIN companies co ON co.company = c.company
+WHERE c.finance_book IS NULL OR c.finance_book = 'Tax Book' OR c.finance_book = co.default_finance_book
+""")
+
+COST_CENTER_PROJECT_FILTER_SQL = with_ledger("""
+SELECT entry_id, company, cost_center, project FROM clean
+WHERE cost_center IN ('Main - HPH', 'Sales - HPH') AND project IN ('PROJ-HPH-0001', 'PROJ-HPH-0002')
+""")
+
+DIMENSION_FILTER_SQL = with_ledger("""
+SELECT entry_id, company, branch FROM clean WHERE branch IN ('Lakeside', 'Harbor Point')
+""")
+
+PERIOD_ASSIGNMENT_SQL = with_ledger("""
+fys AS (
+  SELECT company, min(year_start_date) AS first_year_start FROM years
+  WHERE DATE '2021-04-01' BETWEEN year_start_date AND year_end_date GROUP BY company
+)
+SELECT r.entry_id, r.company, r.posting_date,
+  (CASE WHEN f.first_year_start IS NOT NULL AND r.posting_date < f.first_year_start THEN -1
+        WHEN r.posting_date < DATE '2021-04-01' THEN 0
+        WHEN r.posting_date <= DATE '2022-03-31' THEN 1
+        WHEN r.posting_date <= DATE '2023-03-31' THEN 2
+        ELSE 3 END)::INT AS period_idx
+FROM req r LEFT JOIN fys f ON f.company = r.company
+WHERE r.posting_date <= DATE '2023-09-30'
+""")
