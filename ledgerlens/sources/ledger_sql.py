@@ -28,6 +28,7 @@ DATE_RANGE_PERIODS = """
 """
 
 ACCUMULATED = "r.posting_date <= p.to_date"
+NO_TRANSLATION = "SELECT company, 1 AS rate FROM companies"
 PERIODIC = "r.posting_date BETWEEN p.from_date AND p.to_date"
 
 # Reachable accounts with their root's type, depth and path; current versions;
@@ -96,7 +97,7 @@ sheet_nodes AS (
   SELECT * FROM nodes WHERE root_type IN ('Asset', 'Liability', 'Equity')
   AND company IN (SELECT company FROM periods)
 ),
-leaf AS (
+leaf_raw AS (
   SELECT n.company, n.account, n.root_type, p.period_idx,
     coalesce(sum(CASE WHEN n.root_type = 'Asset' THEN r.debit - r.credit
                       ELSE r.credit - r.debit END), 0)::DECIMAL(28,2) AS amount
@@ -105,6 +106,12 @@ leaf AS (
   WHERE NOT n.is_group
   GROUP BY n.company, n.account, n.root_type, p.period_idx
 ),
+company_rate AS ({rates}),
+leaf AS (
+  SELECT l.company, l.account, l.root_type, l.period_idx,
+         round(l.amount * cr.rate, 2)::DECIMAL(28,2) AS amount
+  FROM leaf_raw l JOIN company_rate cr ON cr.company = l.company
+),
 pairs AS (
   SELECT company, account AS descendant, unnest(path) AS ancestor FROM sheet_nodes
 ),
@@ -168,14 +175,17 @@ sheet AS (
 """
 
 
-def ledger_ctes(periods: str = FISCAL_YEAR_PERIODS, window: str = ACCUMULATED) -> str:
-    return _LEDGER_CTES.replace("{periods}", periods).replace("{window}", window)
+def ledger_ctes(periods: str = FISCAL_YEAR_PERIODS, window: str = ACCUMULATED,
+                rates: str = NO_TRANSLATION) -> str:
+    return (_LEDGER_CTES.replace("{periods}", periods).replace("{window}", window)
+            .replace("{rates}", rates))
 
 
 LEDGER_CTES = ledger_ctes()
 
 
-def with_ledger(body: str, periods: str = FISCAL_YEAR_PERIODS, window: str = ACCUMULATED) -> str:
+def with_ledger(body: str, periods: str = FISCAL_YEAR_PERIODS, window: str = ACCUMULATED,
+                rates: str = NO_TRANSLATION) -> str:
     """A complete statement: the ledger CTEs, then ``body``'s extra CTEs and SELECT.
 
     ``body`` either starts with ``SELECT`` or with further ``name AS (...)`` CTEs
@@ -183,7 +193,7 @@ def with_ledger(body: str, periods: str = FISCAL_YEAR_PERIODS, window: str = ACC
     """
     body = body.strip()
     sep = " " if body.upper().startswith("SELECT") else ",\n"
-    return "WITH RECURSIVE " + ledger_ctes(periods, window).strip() + sep + body
+    return "WITH RECURSIVE " + ledger_ctes(periods, window, rates).strip() + sep + body
 
 
 LEDGER_INGEST_SQL = with_ledger("""
