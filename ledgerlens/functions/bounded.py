@@ -19,12 +19,19 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived frame to the shared checkpoint folder and read it from there.
+    """Write a small derived frame as Parquet under the shared checkpoint folder and read
+    it back.
 
     Used for dimension-sized results that many branches of a plan reuse (the account
-    closure, per-account bucket sums). The lineage is cut, so the work behind them
-    runs once, and the files survive the loss of an executor.
+    closure, per-account bucket sums, the long statement). The lineage is cut, so the
+    work behind them runs once and the files survive the loss of an executor. Read
+    back from files, the frame has a known size: the planner broadcasts it only when
+    it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
+    import uuid
+
     from ledgerlens.session import checkpoint_dir
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens-frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

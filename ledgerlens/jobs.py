@@ -84,7 +84,7 @@ def ledger_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines up to each company's report end, no lower bound, default-book filter."""
     t = _tables(spark, folder)
     req = default_request()
-    periods = calendar.request_periods(t.companies, t.fiscal_years, req)
+    periods = calendar.request_periods(t.companies, t.fiscal_years, req, t.years())
     end = periods.groupBy("company").agg(F.max("to_date").alias("_end"))
     lines = request_lines(t, req, extra=("entry_id",))
     return (lines.join(F.broadcast(end), "company")
@@ -120,7 +120,7 @@ def period_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines placed in the date-range periods or brought-forward buckets."""
     t = _tables(spark, folder)
     req = default_request(**DATE_RANGE)
-    periods = calendar.date_range_periods(t.companies, t.fiscal_years, req)
+    periods = calendar.date_range_periods(t.companies, t.fiscal_years, req, t.years())
     lines = request_lines(t, req, extra=("entry_id",))
     return calendar.period_assignment(lines, periods).select(
         "entry_id", "company", "posting_date", "period_idx")
@@ -146,7 +146,7 @@ def late_postings(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     clean = ledger.clean_lines(t, ["entry_id", "company", "account", "posting_date",
                                    "created_at"])
-    years = calendar.company_fiscal_years(t.companies, t.fiscal_years)
+    years = t.years()
     return audits.late_postings(clean, years)
 
 
@@ -154,7 +154,7 @@ def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Opening, debits, credits and closing per account and fiscal year, every book."""
     t = _tables(spark, folder)
     clean = ledger.clean_lines(t, ["company", "account", "posting_date"])
-    years = calendar.company_fiscal_years(t.companies, t.fiscal_years)
+    years = t.years()
     accounts = (t.nodes().where(~F.col("is_group"))
                 .join(t.companies.select("company"), "company", "left_semi")
                 .select("company", "account"))
@@ -172,7 +172,7 @@ def fiscal_year_closing_status(spark: SparkSession, folder: str) -> DataFrame:
     """Which fiscal years were closed by a period closing voucher, and their profit."""
     t = _tables(spark, folder)
     clean = ledger.clean_lines(t, ["company", "account", "posting_date", "voucher_type"])
-    years = calendar.company_fiscal_years(t.companies, t.fiscal_years)
+    years = t.years()
     return audits.fiscal_year_closing_status(clean, t.nodes(), years,
                                              LEDGER_FROM, LEDGER_TO)
 
@@ -320,7 +320,7 @@ def opening_balances(spark: SparkSession, folder: str) -> DataFrame:
 def provisional_profit_loss(spark: SparkSession, folder: str) -> DataFrame:
     """A - (L + E) per company and period."""
     b, _ = _balances(spark, folder)
-    return closing.provisional_profit_loss(_sections(b))
+    return closing.provisional_lines(_sections(b))
 
 
 def total_credit(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,7 +465,7 @@ def currency_translation(spark: SparkSession, folder: str) -> DataFrame:
     """Balance sheets restated in USD at each company's rate on its report end."""
     t = _tables(spark, folder)
     req = default_request(presentation_currency=PRESENTATION_CURRENCY)
-    periods = calendar.request_periods(t.companies, t.fiscal_years, req)
+    periods = calendar.request_periods(t.companies, t.fiscal_years, req, t.years())
     ends = periods.groupBy("company").agg(F.max("to_date").alias("as_of"))
     rates = currency.company_rates(t.companies, t.rates, PRESENTATION_CURRENCY, ends)
     currency.require_rates(rates)

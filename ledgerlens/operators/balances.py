@@ -90,7 +90,8 @@ def compute_balances(tables: Tables, request: ReportRequest,
     ``rate`` (company, rate) restates each non-group account's amount in another
     currency, rounded half up to 2 places before any roll-up.
     """
-    periods = request_periods(tables.companies, tables.fiscal_years, request)
+    periods = materialize(request_periods(tables.companies, tables.fiscal_years, request,
+                                          tables.years()))
     nodes = tables.nodes()
     with_periods = periods.select("company").distinct()
     sheet_nodes = (nodes.where(F.col("root_type").isin(*BALANCE_SHEET_ROOTS))
@@ -104,25 +105,26 @@ def compute_balances(tables: Tables, request: ReportRequest,
     movements = materialize(totals.join(nodes.select("company", "account", "root_type"),
                                         ["company", "account"]))
     bucket_periods = periods_with_buckets(periods, bounds, request.accumulated_values)
-    amounts = period_amounts(movements, bucket_periods)
+    # Period 0 holds the opening balance: buckets before period 1's fiscal-year start.
+    with_opening = bucket_periods.unionByName(
+        opening_buckets(periods, bounds).withColumn("period_idx", F.lit(0)))
+    amounts = period_amounts(movements, with_opening)
 
     leaves = sheet_nodes.where(~F.col("is_group")).select("company", "account")
-    grid = leaves.join(periods.select("company", "period_idx"), "company")
-    leaf = (grid.join(amounts, ["company", "account", "period_idx"], "left")
-            .select("company", "account", "period_idx",
-                    F.coalesce("amount", zero()).alias("amount")))
-    opening_amounts = period_amounts(
-        movements, opening_buckets(periods, bounds).withColumn("period_idx", F.lit(0)))
-    opening = (leaves.join(opening_amounts.drop("period_idx"), ["company", "account"], "left")
-               .select("company", "account",
-                       F.coalesce("amount", zero()).alias("opening")))
+    slots = periods.select("company", "period_idx").unionByName(
+        periods.select("company").distinct().withColumn("period_idx", F.lit(0)))
+    filled = (leaves.join(slots, "company")
+              .join(amounts, ["company", "account", "period_idx"], "left")
+              .select("company", "account", "period_idx",
+                      F.coalesce("amount", zero()).alias("amount")))
     if rate is not None:
-        leaf = (leaf.join(F.broadcast(rate), "company")
-                .withColumn("amount", F.round(F.col("amount") * F.col("rate"), 2).cast(MONEY))
-                .drop("rate"))
-        opening = (opening.join(F.broadcast(rate), "company")
-                   .withColumn("opening", F.round(F.col("opening") * F.col("rate"), 2)
-                               .cast(MONEY)).drop("rate"))
+        filled = (filled.join(F.broadcast(rate), "company")
+                  .withColumn("amount", F.round(F.col("amount") * F.col("rate"), 2).cast(MONEY))
+                  .drop("rate"))
+    filled = materialize(filled)
+    leaf = filled.where(F.col("period_idx") >= 1)
+    opening = filled.where(F.col("period_idx") == 0).select(
+        "company", "account", F.col("amount").alias("opening"))
     currency = tables.companies.select("company", F.col("default_currency").alias("currency"))
     return Balances(periods, nodes, sheet_nodes, closure, leaf, opening, currency, movements,
                     bucket_periods)

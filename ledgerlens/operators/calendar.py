@@ -73,7 +73,7 @@ def _key(to_date_col):
 
 
 def fiscal_year_periods(companies: DataFrame, fiscal_years: DataFrame,
-                        request: ReportRequest) -> DataFrame:
+                        request: ReportRequest, years: DataFrame | None = None) -> DataFrame:
     """Reporting periods over a fiscal-year range.
 
     Yearly periods are the fiscal years themselves, keyed by their names. Shorter
@@ -81,7 +81,7 @@ def fiscal_year_periods(companies: DataFrame, fiscal_years: DataFrame,
     the month end), the last one ending at the last year's end.
     Columns: company, period_idx, period_key, from_date, to_date, year_start_date.
     """
-    years = company_fiscal_years(companies, fiscal_years)
+    years = years if years is not None else company_fiscal_years(companies, fiscal_years)
     chosen = years.where(F.year("year_start_date").between(request.first_year, request.last_year))
     if request.periodicity == "Yearly":
         w = Window.partitionBy("company").orderBy("year_start_date", "fiscal_year")
@@ -117,13 +117,13 @@ def _step_periods(frame: DataFrame, first, last, months: int) -> DataFrame:
 
 
 def date_range_periods(companies: DataFrame, fiscal_years: DataFrame,
-                       request: ReportRequest) -> DataFrame:
+                       request: ReportRequest, years: DataFrame | None = None) -> DataFrame:
     """Periods cut from a date range, the same for every company.
 
     Columns: company, period_idx, period_key, from_date, to_date, year_start_date,
     first_year_start (the fiscal-year start of period 1, on every row).
     """
-    years = company_fiscal_years(companies, fiscal_years)
+    years = years if years is not None else company_fiscal_years(companies, fiscal_years)
     frame = companies.select("company").distinct()
     periods = _step_periods(frame, F.lit(request.period_start), F.lit(request.period_end),
                             request.months)
@@ -136,11 +136,12 @@ def date_range_periods(companies: DataFrame, fiscal_years: DataFrame,
 
 
 def request_periods(companies: DataFrame, fiscal_years: DataFrame,
-                    request: ReportRequest) -> DataFrame:
+                    request: ReportRequest, years: DataFrame | None = None) -> DataFrame:
     """The periods of a request; ``year_start_date`` of period 1 bounds the opening balance."""
     if request.by_date_range:
-        return date_range_periods(companies, fiscal_years, request).drop("first_year_start")
-    return fiscal_year_periods(companies, fiscal_years, request)
+        return date_range_periods(companies, fiscal_years, request, years).drop(
+            "first_year_start")
+    return fiscal_year_periods(companies, fiscal_years, request, years)
 
 
 # ---------------------------------------------------------------- buckets

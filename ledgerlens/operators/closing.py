@@ -32,10 +32,17 @@ def provisional_profit_loss(section_totals: DataFrame) -> DataFrame:
     s = s.where(F.col("_has_asset") == 1)
     profit = (F.col("A") - (F.coalesce("L", zero()) + F.coalesce("E", zero()))).cast(MONEY)
     w = Window.partitionBy("company")
-    return (s.select("company", "period_idx", profit.alias("profit"))
+    return (s.select("company", "period_idx", profit.alias("profit"),
+                     (F.coalesce("L", zero()) + F.coalesce("E", zero())).cast(MONEY).alias("_le"))
             .withColumn("has_value", F.max(F.col("profit") != 0).over(w)))
 
 
+def provisional_lines(section_totals: DataFrame) -> DataFrame:
+    """The published provisional profit columns: company, period_idx, profit, has_value."""
+    return provisional_profit_loss(section_totals).select("company", "period_idx", "profit",
+                                                          "has_value")
+
+
 def total_credit(section_totals: DataFrame) -> DataFrame:
     """profit + L + E per period (always equal to A): company, period_idx, total_credit."""
     s = _pivot_sections(section_totals, "amount", ["company", "period_idx"])

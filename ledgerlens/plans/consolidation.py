@@ -35,7 +35,7 @@ def consolidated_summary(tables: Tables, request: ReportRequest) -> DataFrame:
     """
     groups = tables.companies.where(F.col("is_group")).select(
         F.col("company").alias("group_company"), F.col("default_currency").alias("to_currency"))
-    periods = (request_periods(tables.companies, tables.fiscal_years, request)
+    periods = (request_periods(tables.companies, tables.fiscal_years, request, tables.years())
                .select(F.col("company").alias("group_company"), "period_idx",
                        F.col("to_date").alias("as_of")))
     group_periods = groups.join(periods, "group_company")

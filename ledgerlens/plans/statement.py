@@ -67,12 +67,16 @@ def statement_parts(b: Balances, split_unclosed: bool = False) -> DataFrame:
     ``statement`` renames them.
     """
     amounts = hierarchy_rollup(b)
-    accounts = (b.sheet_nodes.join(amounts.drop("is_group"), ["company", "account"])
-                .select("company", "period_idx", F.lit("account").alias("row_kind"),
-                        "root_type", "account", "account_name", "parent_account",
-                        F.col("depth").cast("int").alias("indent"), "is_group", "schedule",
-                        F.lit(False).alias("warn_if_negative"), "amount", "path"))
-    totals = section_totals(b)
+    accounts = materialize(
+        b.sheet_nodes.join(amounts.drop("is_group"), ["company", "account"])
+        .select("company", "period_idx", F.lit("account").alias("row_kind"),
+                "root_type", "account", "account_name", "parent_account",
+                F.col("depth").cast("int").alias("indent"), "is_group", "schedule",
+                F.lit(False).alias("warn_if_negative"), "amount", "path"))
+    # A section total is the sum of its roots, each of which sums its leaves.
+    totals = (accounts.where(F.col("indent") == 0)
+              .groupBy("company", "root_type", "period_idx")
+              .agg(F.sum("amount").cast(MONEY).alias("amount")))
     side = F.when(F.col("root_type") == "Asset", "Debit").otherwise("Credit")
     label = F.concat(F.lit("Total "), F.col("root_type"), F.lit(" ("), side, F.lit(")"))
     section_rows = _synthetic(totals, "section_total", label, F.col("amount"),
@@ -90,9 +94,8 @@ def statement_parts(b: Balances, split_unclosed: bool = False) -> DataFrame:
         profit_amount = F.col("profit") - F.coalesce(F.col("difference"), F.lit(0))
     provisional_name = F.when(F.col("has_value"), F.lit(PROVISIONAL_LABEL))
     parts.append(_synthetic(profit, "provisional", provisional_name, profit_amount))
-    credit = total_credit(totals)
-    parts.append(_synthetic(credit, "total_credit", F.lit(TOTAL_CREDIT_LABEL),
-                            F.col("total_credit")))
+    parts.append(_synthetic(profit, "total_credit", F.lit(TOTAL_CREDIT_LABEL),
+                            F.col("profit") + F.col("_le")))
     out = accounts
     for part in parts:
         out = out.unionByName(part.withColumn("path", F.array().cast("array<string>")))

@@ -36,7 +36,9 @@ def current_versions(gl: DataFrame, columns: list[str] | None = None) -> DataFra
     """
     cols = list(dict.fromkeys(["entry_id", *(columns or GL_COLUMNS), "modified"]))
     rest = [c for c in cols if c != "entry_id"]
-    return (gl.groupBy("entry_id")
+    # entry_id is nearly unique, so a map-side combine would shrink nothing; hash
+    # partitioning first keeps the one shuffle and spreads the aggregation evenly.
+    return (gl.select(*cols).repartition("entry_id").groupBy("entry_id")
             .agg(F.max_by(F.struct(*rest), "modified").alias("_v"))
             .select("entry_id", *[F.col("_v")[c].alias(c) for c in rest]))
 
@@ -56,7 +58,7 @@ def account_status(chart: DataFrame, nodes: DataFrame | None = None) -> DataFram
 
 def _with_reason(lines: DataFrame, tables: Tables) -> DataFrame:
     known = tables.companies.select("company", F.lit(True).alias("_known")).distinct()
-    status = account_status(tables.chart, tables.nodes())
+    status = tables.account_status()
     # Both sides are dimension tables: companies and charts of accounts.
     j = (lines.join(F.broadcast(known), "company", "left")
          .join(F.broadcast(status), ["company", "account"], "left"))
@@ -110,7 +112,9 @@ def ingest(tables: Tables, clean_path: str, quarantine_path: str) -> None:
     Both writes overwrite whole tables, so a rerun on the same input gives the same
     tables.
     """
-    validated = validated_lines(tables)
+    # Both tables come from one pass over the ledger; the validated lines are kept
+    # (memory, spilling to disk) for the second write and recomputed if lost.
+    validated = validated_lines(tables).persist()
     clean = (validated.where(F.col("reason").isNull())
              .withColumn("debit", amount("debit")).withColumn("credit", amount("credit"))
              .withColumn("net", (F.col("debit") - F.col("credit")).cast("decimal(19,2)"))
@@ -125,6 +129,7 @@ def ingest(tables: Tables, clean_path: str, quarantine_path: str) -> None:
     (validated.where(F.col("reason").isNotNull())
      .select("entry_id", "company", "account", "reason")
      .write.mode("overwrite").parquet(quarantine_path))
+    validated.unpersist()
 
 
 def read_clean(spark, clean_path: str) -> DataFrame:

@@ -40,6 +40,23 @@ class Tables:
             self._memo["nodes"] = materialize(account_nodes(self.chart))
         return self._memo["nodes"]
 
+    def years(self) -> DataFrame:
+        """Each company's fiscal years (see ``company_fiscal_years``), materialised once."""
+        if "years" not in self._memo:
+            from ledgerlens.functions.bounded import materialize
+            from ledgerlens.operators.calendar import company_fiscal_years
+            self._memo["years"] = materialize(company_fiscal_years(self.companies,
+                                                                   self.fiscal_years))
+        return self._memo["years"]
+
+    def account_status(self) -> DataFrame:
+        """Every chart account with reachable and is_group flags, materialised once."""
+        if "status" not in self._memo:
+            from ledgerlens.functions.bounded import materialize
+            from ledgerlens.sources.ledger import account_status
+            self._memo["status"] = materialize(account_status(self.chart, self.nodes()))
+        return self._memo["status"]
+
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
     """All tables of a ledger folder. Nothing is read until an action runs."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.functions.money import MONEY, amount
-from ledgerlens.operators.calendar import company_fiscal_years, containing_year
+from ledgerlens.operators.calendar import containing_year
 from ledgerlens.sources.ledger import CLEAN_COLUMNS, _with_reason
 from ledgerlens.sources.schemas import GL_POSTINGS
 from ledgerlens.sources.tables import Tables
@@ -47,7 +47,7 @@ def _clean_and_quarantine(rows: DataFrame, tables: Tables) -> tuple[DataFrame, D
 class CleanLedgerSink:
     """foreachBatch handler keeping ``root``/clean and ``root``/quarantine current."""
 
-    def __init__(self, tables: Tables, root: str, buckets: int = 64):
+    def __init__(self, tables: Tables, root: str, buckets: int = 16):
         self.tables = tables
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -80,11 +80,11 @@ def _contributions(rows: DataFrame, tables: Tables, years: DataFrame, sign: int)
 class AccountBalanceSink:
     """foreachBatch handler keeping yearly debit, credit and net per account current."""
 
-    def __init__(self, tables: Tables, root: str, buckets: int = 64):
+    def __init__(self, tables: Tables, root: str, buckets: int = 16):
         self.tables = tables
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self.years = company_fiscal_years(tables.companies, tables.fiscal_years)
+        self.years = tables.years()
         self.results_path = f"{self.root}/balances"
 
     def delta_path(self, batch_id: int) -> str:

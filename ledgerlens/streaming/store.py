@@ -37,7 +37,7 @@ def latest(rows: DataFrame, key: str = "entry_id", order: str = "modified",
 class VersionStore:
     """Current versions of ledger lines under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -84,7 +84,9 @@ class VersionStore:
         return merged.checkpoint(eager=True), touched
 
     def write(self, merged: DataFrame, path: str | None = None) -> None:
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Overwrite exactly the buckets present in ``merged``, one file per bucket."""
+        (merged.repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(path or self.table))
 
     def upsert(self, delivery: DataFrame, delivery_id: int) -> DataFrame | None:
