@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlens.functions.money import MONEY
+from ledgerlens.functions.bounded import broadcast_if_bounded
 from ledgerlens.operators import audits, calendar, chart, closing, companies, currency, filters
 from ledgerlens.operators import master, requests, summary
 from ledgerlens.operators.balances import (compute_balances, hierarchy_rollup as _rollup,
@@ -87,7 +87,7 @@ def ledger_scan(spark: SparkSession, folder: str) -> DataFrame:
     periods = calendar.request_periods(t.companies, t.fiscal_years, req, t.years())
     end = periods.groupBy("company").agg(F.max("to_date").alias("_end"))
     lines = request_lines(t, req, extra=("entry_id",))
-    return (lines.join(F.broadcast(end), "company")
+    return (lines.join(broadcast_if_bounded(end), "company")
             .where(F.col("posting_date") <= F.col("_end"))
             .select("entry_id", "company", "account", "posting_date", "debit", "credit"))
 

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ledgerlens.functions.bounded import broadcast_if_bounded
 from ledgerlens.functions.money import MONEY, amount, money_sum, zero
 from ledgerlens.operators.calendar import (assign_bucket, bucket_bounds, containing_year,
                                            interval_years, year_cuts, years_overlapping)
@@ -84,7 +85,7 @@ def trial_balance(clean: DataFrame, years: DataFrame, accounts: DataFrame,
         clean.select("company", "account", "posting_date", "debit", "credit"), years,
         ["company", "account"],
         {"debit": F.sum("debit"), "credit": F.sum("credit")})
-    per_year = (sums.join(F.broadcast(year_map), ["company", "bucket"])
+    per_year = (sums.join(year_map, ["company", "bucket"])
                 .groupBy("company", "account", "fiscal_year")
                 .agg(F.sum(F.when(~F.col("inside"), F.col("debit") - F.col("credit")))
                      .alias("_open"),
@@ -124,7 +125,7 @@ def fiscal_year_closing_status(clean: DataFrame, nodes: DataFrame, years: DataFr
     pl = nodes.where(F.col("root_type").isin(*PROFIT_AND_LOSS_ROOTS)).select(
         "company", "account", F.lit(True).alias("_pl"))
     closing = F.col("voucher_type") == CLOSING_VOUCHER
-    daily = (clean.join(F.broadcast(pl), ["company", "account"], "left")
+    daily = (clean.join(broadcast_if_bounded(pl), ["company", "account"], "left")
              .groupBy("company", "posting_date")
              .agg(F.sum(F.when(F.col("_pl").isNotNull() & ~closing,
                                F.col("credit") - F.col("debit"))).alias("_pl_net"),

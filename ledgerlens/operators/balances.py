@@ -78,7 +78,7 @@ class Balances:
 def period_amounts(movements: DataFrame, bucket_periods: DataFrame) -> DataFrame:
     """Signed amount per (company, account, period_idx) from bucket movements."""
     signed = (F.col("debit") - F.col("credit")) * natural_sign("root_type")
-    return (movements.join(F.broadcast(bucket_periods), ["company", "bucket"])
+    return (movements.join(bucket_periods, ["company", "bucket"])
             .groupBy("company", "account", "period_idx")
             .agg(F.sum(signed).cast(MONEY).alias("amount")))
 
@@ -100,6 +100,10 @@ def compute_balances(tables: Tables, request: ReportRequest,
 
     cuts = period_cuts(periods)
     bounds = bucket_bounds(cuts)
+    if tables.clean is not None:
+        # Reading the clean table, the latest report end prunes later posting years
+        # and row groups at the scan. It is one value of the small periods table.
+        tables = tables.up_to(periods.agg(F.max("to_date")).first()[0])
     totals = bucket_totals(request_lines(tables, request), cuts)
     # Accounts x buckets rows: materialised once, read by every amount below.
     movements = materialize(totals.join(nodes.select("company", "account", "root_type"),
@@ -118,7 +122,7 @@ def compute_balances(tables: Tables, request: ReportRequest,
               .select("company", "account", "period_idx",
                       F.coalesce("amount", zero()).alias("amount")))
     if rate is not None:
-        filled = (filled.join(F.broadcast(rate), "company")
+        filled = (filled.join(rate, "company")
                   .withColumn("amount", F.round(F.col("amount") * F.col("rate"), 2).cast(MONEY))
                   .drop("rate"))
     filled = materialize(filled)

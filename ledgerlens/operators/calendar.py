@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ledgerlens.functions.bounded import broadcast_if_bounded
 from ledgerlens.spec import ReportRequest
 
 SHARED = "__shared__"
@@ -37,7 +38,7 @@ def company_fiscal_years(companies: DataFrame, fiscal_years: DataFrame) -> DataF
                    .withColumn("_scope", F.lit(SHARED)))
     # Every company without years of its own receives each shared year; both sides
     # are dimension tables (companies x a calendar of years).
-    inherited = without_own.join(F.broadcast(shared), "_scope").drop("_scope")
+    inherited = without_own.join(shared, "_scope").drop("_scope")
     return own.unionByName(inherited.select("company", *cols))
 
 
@@ -53,7 +54,7 @@ def company_fiscal_year_rows(companies: DataFrame, fiscal_years: DataFrame) -> D
               .withColumn("_scope", F.lit(SHARED)))
     without_own = (names.join(own.select("company").distinct(), "company", "left_anti")
                    .withColumn("_scope", F.lit(SHARED)))
-    inherited = without_own.join(F.broadcast(shared), "_scope").drop("_scope")
+    inherited = without_own.join(shared, "_scope").drop("_scope")
     return own.unionByName(inherited.select("company", *cols, "copies"))
 
 
@@ -174,7 +175,7 @@ def assign_bucket(lines: DataFrame, cuts: DataFrame, date_col: str = "posting_da
     and is broadcast.
     """
     d = F.col(date_col)
-    out = (lines.join(F.broadcast(cuts), "company")
+    out = (lines.join(broadcast_if_bounded(cuts), "company")
            .withColumn("bucket", F.size(F.filter("cuts", lambda c: c <= d)).cast("int")))
     if not keep_after_last:
         out = out.where(F.col("bucket") < F.size("cuts"))
@@ -247,7 +248,7 @@ def containing_year(lines: DataFrame, years: DataFrame, date_col: str = "posting
         "year_start_date", "year_end_date", "fiscal_year"))).alias("_years"))
     d = F.col(date_col)
     hit = F.filter("_years", lambda y: (y["year_start_date"] <= d) & (d <= y["year_end_date"]))
-    out = lines.join(F.broadcast(per_company), "company", "left").withColumn(
+    out = lines.join(broadcast_if_bounded(per_company), "company", "left").withColumn(
         "_y", F.when(F.size(hit) > 0, F.element_at(hit, 1)))
     return (out.withColumn("fiscal_year", F.col("_y.fiscal_year"))
             .withColumn("year_start_date", F.col("_y.year_start_date"))
@@ -270,7 +271,7 @@ def period_assignment(lines: DataFrame, periods: DataFrame) -> DataFrame:
     d = F.col("posting_date")
     idx = (F.when(F.col("_fys").isNotNull() & (d < F.col("_fys")), F.lit(-1))
            .otherwise(F.size(F.filter("_starts", lambda s: s <= d))))
-    return (lines.join(F.broadcast(bounds), "company")
+    return (lines.join(broadcast_if_bounded(bounds), "company")
             .where(d <= F.col("_end"))
             .withColumn("period_idx", idx.cast("int"))
             .drop("_starts", "_end", "_fys"))

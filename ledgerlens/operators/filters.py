@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, functions as F
 
+from ledgerlens.functions.bounded import broadcast_if_bounded
+
 
 # ---------------------------------------------------------------- ledger lines
 
@@ -19,8 +21,7 @@ def finance_book_filter(lines: DataFrame, companies: DataFrame, book: str | None
     if not include_default:
         return lines.where(keep)
     defaults = companies.select("company", F.col("default_finance_book").alias("_dfb"))
-    # companies is a dimension table.
-    joined = lines.join(F.broadcast(defaults), "company", "left")
+    joined = lines.join(broadcast_if_bounded(defaults), "company", "left")
     keep = keep | (F.col("finance_book") == F.col("_dfb"))
     return joined.where(keep).drop("_dfb")
 

@@ -16,7 +16,7 @@ def profit_reconciliation(b: Balances, profit: DataFrame) -> DataFrame:
     quarantined. Columns: company, period_idx, profit, income_less_expense, difference.
     """
     pl = (b.movements.where(F.col("root_type").isin(*PROFIT_AND_LOSS_ROOTS))
-          .join(F.broadcast(b.bucket_periods), ["company", "bucket"])
+          .join(b.bucket_periods, ["company", "bucket"])
           .groupBy("company", "period_idx")
           .agg(F.sum(F.col("credit") - F.col("debit")).alias("_ile")))
     out = profit.join(pl, ["company", "period_idx"], "left")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ledgerlens.functions.bounded import broadcast_if_bounded
 from ledgerlens.functions.money import amount
 from ledgerlens.operators.chart import account_nodes
 from ledgerlens.sources.schemas import GL_POSTINGS
@@ -59,9 +60,10 @@ def account_status(chart: DataFrame, nodes: DataFrame | None = None) -> DataFram
 def _with_reason(lines: DataFrame, tables: Tables) -> DataFrame:
     known = tables.companies.select("company", F.lit(True).alias("_known")).distinct()
     status = tables.account_status()
-    # Both sides are dimension tables: companies and charts of accounts.
-    j = (lines.join(F.broadcast(known), "company", "left")
-         .join(F.broadcast(status), ["company", "account"], "left"))
+    # Companies and charts of accounts are dimension tables; each is broadcast after a
+    # size check and shuffled beside the ledger otherwise.
+    j = (lines.join(broadcast_if_bounded(known), "company", "left")
+         .join(broadcast_if_bounded(status), ["company", "account"], "left"))
     zero = (amount("debit") == 0) & (amount("credit") == 0)
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_company"))
               .when(F.col("reachable").isNull(), F.lit("unknown_account"))
@@ -91,6 +93,10 @@ def clean_lines(tables: Tables, columns: list[str] | None = None) -> DataFrame:
     With ``columns``, only those (plus the amounts) are carried, which keeps the
     entry_id shuffle narrow for reports that need a few columns.
     """
+    if tables.clean is not None:
+        keep = CLEAN_COLUMNS if columns is None else [
+            c for c in CLEAN_COLUMNS if c in set(columns) | {"debit", "credit", "net"}]
+        return tables.clean_until().select(*keep)
     lines = validated_lines(tables, columns).where(F.col("reason").isNull())
     out = (lines.withColumn("debit", amount("debit")).withColumn("credit", amount("credit"))
            .withColumn("net", (F.col("debit") - F.col("credit")).cast("decimal(19,2)")))
@@ -132,7 +138,11 @@ def ingest(tables: Tables, clean_path: str, quarantine_path: str) -> None:
     validated.unpersist()
 
 
-def read_clean(spark, clean_path: str) -> DataFrame:
-    """Read a clean ledger written by ``ingest`` back in its column order."""
+def read_clean(spark, clean_path: str, with_year: bool = False) -> DataFrame:
+    """Read a clean ledger written by ``ingest`` back in its column order.
+
+    ``with_year`` keeps the posting_year partition column, so date bounds can prune
+    whole folders.
+    """
     df = spark.read.parquet(clean_path)
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*CLEAN_COLUMNS, *(["posting_year"] if with_year else []))
