@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("gl_postings", "chart_accounts", "companies", "fiscal_years", "exchange_rates",
-          "account_edits", "report_requests")
+          "account_edits", "report_requests", "orders", "customer", "lineitem", "supplier",
+          "nation", "region")
 
 
 def duck(folder: str):
