@@ -11,7 +11,7 @@ def write_statements(stmt: DataFrame, path: str) -> None:
     Dynamic partition overwrite replaces only the companies present in ``stmt``, so
     re-issuing one company's statement leaves the others untouched.
     """
-    (stmt.sortWithinPartitions("company", "period_idx")
+    (stmt.hint("rebalance", "company").sortWithinPartitions("company", "period_idx")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("company").parquet(path))
 

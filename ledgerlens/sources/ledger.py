@@ -126,12 +126,11 @@ def ingest(tables: Tables, clean_path: str, quarantine_path: str) -> None:
              .withColumn("net", (F.col("debit") - F.col("credit")).cast("decimal(19,2)"))
              .select(*CLEAN_COLUMNS)
              .withColumn("posting_year", F.year("posting_date")))
-    # The rows leave the entry_id shuffle evenly spread; a hot company or year is
-    # written by many tasks instead of one. Sorting within each task keeps one open
-    # file per task at a time.
-    (clean.sortWithinPartitions("company", "posting_year")
-     .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
-     .partitionBy("company", "posting_year").parquet(clean_path))
+    # Rebalancing by the partition columns lets adaptive execution write one file for
+    # a small company-year and split a hot one (a third of the ledger, say) into
+    # several files of the advisory size, instead of one file per task and folder.
+    (clean.hint("rebalance", "company", "posting_year")
+     .write.mode("overwrite").partitionBy("company", "posting_year").parquet(clean_path))
     (validated.where(F.col("reason").isNotNull())
      .select("entry_id", "company", "account", "reason")
      .write.mode("overwrite").parquet(quarantine_path))

@@ -84,8 +84,9 @@ class VersionStore:
         return merged.checkpoint(eager=True), touched
 
     def write(self, merged: DataFrame, path: str | None = None) -> None:
-        """Overwrite exactly the buckets present in ``merged``, one file per bucket."""
-        (merged.repartition("bucket").write.mode("overwrite")
+        """Overwrite exactly the buckets present in ``merged``; adaptive rebalancing writes
+        about one file per bucket and splits an oversized one."""
+        (merged.hint("rebalance", "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(path or self.table))
 
