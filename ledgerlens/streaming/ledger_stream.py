@@ -18,7 +18,7 @@ from ledgerlens.operators.calendar import containing_year
 from ledgerlens.sources.ledger import CLEAN_COLUMNS, _with_reason
 from ledgerlens.sources.schemas import GL_POSTINGS
 from ledgerlens.sources.tables import Tables
-from ledgerlens.streaming.store import VersionStore, exists, latest
+from ledgerlens.streaming.store import VersionStore, exists
 
 
 def posting_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,15 +47,18 @@ def _clean_and_quarantine(rows: DataFrame, tables: Tables) -> tuple[DataFrame, D
 class CleanLedgerSink:
     """foreachBatch handler keeping ``root``/clean and ``root``/quarantine current."""
 
-    def __init__(self, tables: Tables, root: str, buckets: int = 16):
+    def __init__(self, tables: Tables, root: str, buckets: int = 16,
+                 bucket_width: int | None = 1 << 20):
         self.tables = tables
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self.bucket_width = bucket_width
         self.clean_path = f"{self.root}/clean"
         self.quarantine_path = f"{self.root}/quarantine"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = VersionStore(batch.sparkSession, f"{self.root}/store", self.buckets)
+        store = VersionStore(batch.sparkSession, f"{self.root}/store", self.buckets,
+                             self.bucket_width)
         if batch_id in store.committed():
             return
         merged, _ = store.merge(batch)
@@ -80,10 +83,12 @@ def _contributions(rows: DataFrame, tables: Tables, years: DataFrame, sign: int)
 class AccountBalanceSink:
     """foreachBatch handler keeping yearly debit, credit and net per account current."""
 
-    def __init__(self, tables: Tables, root: str, buckets: int = 16):
+    def __init__(self, tables: Tables, root: str, buckets: int = 16,
+                 bucket_width: int | None = 1 << 20):
         self.tables = tables
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self.bucket_width = bucket_width
         self.years = tables.years()
         self.results_path = f"{self.root}/balances"
 
@@ -92,13 +97,12 @@ class AccountBalanceSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        store = VersionStore(spark, f"{self.root}/store", self.buckets)
+        store = VersionStore(spark, f"{self.root}/store", self.buckets, self.bucket_width)
         if batch_id in store.committed():
             return
-        new = store.with_bucket(latest(batch))
+        new, touched = store.prepare(batch)
         delta_path = self.delta_path(batch_id)
         if not exists(spark, delta_path):
-            touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
             old = store.previous(new, touched)
             added = new
             if old is not None:
@@ -115,8 +119,7 @@ class AccountBalanceSink:
                 F.sum("credit").cast(MONEY).alias("credit"),
                 F.sum("lines").cast("bigint").alias("lines"))
             delta.write.mode("overwrite").parquet(delta_path)
-        merged, _ = store.merge(batch)
-        store.write(merged)
+        store.write(store.merge_prepared(new, touched))
         deltas = spark.read.parquet(f"{self.root}/deltas")
         results = (deltas.groupBy("company", "account", "fiscal_year")
                    .agg(F.sum("debit").cast(MONEY).alias("debit_total"),

@@ -1,7 +1,12 @@
 """A persistent table of current ledger versions, keyed by entry_id.
 
-Rows live in Parquet partitioned by ``bucket = pmod(xxhash64(entry_id), buckets)``.
-An upsert rewrites only the buckets its rows fall into: it reads those buckets,
+Rows live in Parquet partitioned by ``bucket``: by default a range of entry ids
+(``entry_id div bucket_width``). Ids are handed out in arrival order, so a delivery
+of new lines touches only the newest buckets, and the versions that cancel or
+replace older lines touch the few buckets those lines live in; the store is never
+rewritten whole. With ``bucket_width=None`` the bucket is ``pmod(xxhash64(entry_id),
+buckets)`` instead, for ids that carry no order. An upsert rewrites only the buckets
+its rows fall into: it reads those buckets,
 keeps the latest version of each entry_id (new rows win ties), cuts the lineage
 with ``checkpoint()`` into the session's shared checkpoint folder, and overwrites
 just those partitions. Replaying a delivery changes nothing, and commit markers
@@ -37,10 +42,12 @@ def latest(rows: DataFrame, key: str = "entry_id", order: str = "modified",
 class VersionStore:
     """Current versions of ledger lines under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16,
+                 bucket_width: int | None = 1 << 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self.bucket_width = bucket_width
         self.table = f"{self.root}/current"
         self.commit_log = f"{self.root}/_commits"
 
@@ -58,8 +65,11 @@ class VersionStore:
         return self.spark.read.parquet(self.table)
 
     def with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64("entry_id"), F.lit(self.buckets))
-                               .cast("int"))
+        if self.bucket_width:
+            bucket = F.floor(F.col("entry_id") / F.lit(self.bucket_width)).cast("long")
+        else:
+            bucket = F.pmod(F.xxhash64("entry_id"), F.lit(self.buckets)).cast("long")
+        return rows.withColumn("bucket", bucket)
 
     # -- the upsert
     def previous(self, new: DataFrame, touched: list[int]) -> DataFrame | None:
@@ -68,20 +78,30 @@ class VersionStore:
             return None
         return self.read().where(F.col("bucket").isin(touched))
 
-    def merge(self, delivery: DataFrame) -> tuple[DataFrame, list[int]]:
-        """The new content of the touched buckets, materialised, and the bucket list."""
+    def prepare(self, delivery: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The delivery's latest version per entry_id, materialised, and its buckets.
+
+        The bucket list holds one value per touched bucket (a few per delivery), not
+        one per row.
+        """
         checkpoint_dir(self.spark)
-        new = self.with_bucket(latest(delivery))
+        new = self.with_bucket(latest(delivery)).checkpoint(eager=True)
         touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
+        return new, touched
+
+    def merge_prepared(self, new: DataFrame, touched: list[int]) -> DataFrame:
+        """The new content of the touched buckets, materialised."""
         old = self.previous(new, touched)
         if old is None:
-            merged = new
-        else:
-            both = (old.withColumn("_new", F.lit(0))
-                    .unionByName(new.select(*old.columns).withColumn("_new", F.lit(1))))
-            merged = latest(both, tie="_new").drop("_new")
+            return new
+        both = (old.withColumn("_new", F.lit(0))
+                .unionByName(new.select(*old.columns).withColumn("_new", F.lit(1))))
         # Cut the lineage to the stored files before overwriting them.
-        return merged.checkpoint(eager=True), touched
+        return latest(both, tie="_new").drop("_new").checkpoint(eager=True)
+
+    def merge(self, delivery: DataFrame) -> tuple[DataFrame, list[int]]:
+        new, touched = self.prepare(delivery)
+        return self.merge_prepared(new, touched), touched
 
     def write(self, merged: DataFrame, path: str | None = None) -> None:
         """Overwrite exactly the buckets present in ``merged``; adaptive rebalancing writes

@@ -27,7 +27,7 @@ def _root(spark, name):
 def test_upsert_any_split_and_replay(spark, sf_small):
     t = read_tables(spark, sf_small)
     gl = t.gl
-    store = VersionStore(spark, _root(spark, "upsert"), buckets=4)
+    store = VersionStore(spark, _root(spark, "upsert"), bucket_width=500)
     # Deliveries cut by entry_id parity, so versions of one entry arrive in different
     # deliveries and out of order.
     parts = [gl.where(F.col("entry_id") % 3 == k) for k in range(3)]
@@ -56,12 +56,20 @@ def _feed(files, folder):
         shutil.copy(f, folder)
 
 
+def test_hash_buckets_give_the_same_table(spark, sf_small):
+    t = read_tables(spark, sf_small)
+    store = VersionStore(spark, _root(spark, "upsert_hash"), buckets=4, bucket_width=None)
+    for i in range(2):
+        store.upsert(t.gl.where(F.col("entry_id") % 2 == i), i)
+    assert_same(store.read().select(*ledger.GL_COLUMNS), sf_small, LEDGER_UPSERT_MERGE_SQL)
+
+
 def test_stream_ingest_survives_restart(spark, sf_small):
     t = read_tables(spark, sf_small)
     files = _split_source(spark, sf_small, 4)
     source = tempfile.mkdtemp(prefix="stream-src-")
     root = _root(spark, "stream_ingest")
-    sink = ledger_stream.CleanLedgerSink(t, root, buckets=4)
+    sink = ledger_stream.CleanLedgerSink(t, root, bucket_width=1000)
     _feed(files[:2], source)
     ledger_stream.run_stream(spark, source, sink, root + "/_checkpoint", files_per_batch=1)
     _feed(files[2:], source)
@@ -77,7 +85,7 @@ def test_stream_balances_no_double_count(spark, sf_small):
     files = _split_source(spark, sf_small, 3)
     source = tempfile.mkdtemp(prefix="stream-src-")
     root = _root(spark, "stream_balances")
-    sink = ledger_stream.AccountBalanceSink(t, root, buckets=4)
+    sink = ledger_stream.AccountBalanceSink(t, root, bucket_width=1000)
     _feed(files[:1], source)
     ledger_stream.run_stream(spark, source, sink, root + "/_checkpoint", files_per_batch=1)
     # A replayed batch (same id) changes nothing.
