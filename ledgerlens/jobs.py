@@ -593,4 +593,4 @@ def stream_account_balances(spark: SparkSession, folder: str) -> DataFrame:
     sink = ledger_stream.AccountBalanceSink(t, root)
     ledger_stream.run_stream(spark, _posting_files(folder), sink,
                              f"{root}/_checkpoint")
-    return spark.read.parquet(sink.results_path)
+    return sink.read_results(spark)

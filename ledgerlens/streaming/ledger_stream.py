@@ -5,8 +5,9 @@ micro-batch upserts the current-version store by entry_id; the clean table and t
 quarantine are rewritten for exactly the buckets the batch touched. Account totals
 are kept as one delta folder per batch (new versions minus the versions they
 replace, cancellations retracting their lines), written before the store changes;
-the results table is the sum of the deltas. A replayed batch finds its delta
-already written and its commit marker, so nothing is counted twice.
+each committed batch then has its own version of the totals, the previous version
+plus its delta. A replayed batch finds its delta already written and its commit
+marker, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -120,8 +121,18 @@ class AccountBalanceSink:
                 F.sum("lines").cast("bigint").alias("lines"))
             delta.write.mode("overwrite").parquet(delta_path)
         store.write(store.merge_prepared(new, touched))
-        deltas = spark.read.parquet(f"{self.root}/deltas")
-        results = (deltas.groupBy("company", "account", "fiscal_year")
+        # Totals after this batch: the totals after the last committed batch plus this
+        # batch's delta. That earlier version is never overwritten, so a replay of
+        # this batch recomputes the same version, and the work per batch stays the
+        # size of the totals, however long the stream has run.
+        earlier = [b for b in store.committed() if b < batch_id]
+        parts = spark.read.parquet(delta_path)
+        if earlier:
+            prev = spark.read.parquet(self.version_path(max(earlier))).select(
+                "company", "account", "fiscal_year", F.col("debit_total").alias("debit"),
+                F.col("credit_total").alias("credit"), "lines")
+            parts = parts.unionByName(prev)
+        results = (parts.groupBy("company", "account", "fiscal_year")
                    .agg(F.sum("debit").cast(MONEY).alias("debit_total"),
                         F.sum("credit").cast(MONEY).alias("credit_total"),
                         F.sum("lines").cast("bigint").alias("lines"))
@@ -129,9 +140,20 @@ class AccountBalanceSink:
                    .select("company", "account", "fiscal_year", "debit_total", "credit_total",
                            (F.col("debit_total") - F.col("credit_total")).cast(MONEY).alias("net"),
                            "lines"))
-        results.write.mode("overwrite").parquet(self.results_path)
+        results.write.mode("overwrite").parquet(self.version_path(batch_id))
         store.mark(batch_id)
 
+    def version_path(self, batch_id: int) -> str:
+        return f"{self.results_path}/version={batch_id}"
+
+    def read_results(self, spark: SparkSession) -> DataFrame:
+        """The totals after the last committed batch."""
+        store = VersionStore(spark, f"{self.root}/store", self.buckets, self.bucket_width)
+        done = store.committed()
+        if not done:
+            raise ValueError("no batch has been committed yet")
+        return spark.read.parquet(self.version_path(max(done)))
+
 
 def run_stream(spark: SparkSession, source: str, sink, checkpoint: str,
                files_per_batch: int | None = None) -> None:

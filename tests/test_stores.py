@@ -92,7 +92,7 @@ def test_stream_balances_no_double_count(spark, sf_small):
     sink(spark.read.parquet(files[0]), 0)
     _feed(files[1:], source)
     ledger_stream.run_stream(spark, source, sink, root + "/_checkpoint", files_per_batch=1)
-    got = spark.read.parquet(sink.results_path)
+    got = sink.read_results(spark)
     assert_same(got, sf_small, STREAM_ACCOUNT_BALANCES_SQL)
 
 
