@@ -56,12 +56,14 @@ class Tables:
         return self._memo["nodes"]
 
     def years(self) -> DataFrame:
-        """Each company's fiscal years (see ``company_fiscal_years``), materialised once."""
+        """Each company's fiscal years (see ``company_fiscal_years``).
+
+        Kept lazy: the plan is a few small aggregates, cheaper to run inside each
+        consumer than to write out; the periods built from it are materialised.
+        """
         if "years" not in self._memo:
-            from ledgerlens.functions.bounded import materialize
             from ledgerlens.operators.calendar import company_fiscal_years
-            self._memo["years"] = materialize(company_fiscal_years(self.companies,
-                                                                   self.fiscal_years))
+            self._memo["years"] = company_fiscal_years(self.companies, self.fiscal_years)
         return self._memo["years"]
 
     def account_status(self) -> DataFrame:
