@@ -8,6 +8,10 @@ occur twice are then compared in full.
 
 No key is hot: each slice of texts sends one row for a hash that it holds many times, and
 settles its other occurrences itself.
+
+Shuffled rows are kept narrow. ``place`` is one number. From 0 it is a single place that still
+needs a partner: the upper half is its first word, the lower half more of the passage's hash. Below
+0 it is, negated, a run of places known to be repeated: the first, and one more than the last.
 """
 
 from __future__ import annotations
@@ -24,8 +28,10 @@ WINDOW_WORDS = 20
 # Perfect difference covers by period: every residue is a difference of two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18)}
 
-ANCHORS = "anchor long, doc_id long, start int, stop int, known boolean"
-PASSAGES = "hash long, check long, doc_id long, start int, stop int, known boolean"
+ANCHORS = "anchor long, doc_id long, place long"
+PASSAGES = "hash long, doc_id long, place long"
+SETTLE_BYTES = 16 << 20
+LOWER_HALF = 0xFFFFFFFF
 KEPT = "doc_id long, text string, n_words long, n_removed long"
 
 
@@ -47,18 +53,35 @@ def _ids(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("doc_id").to_numpy(zero_copy_only=False)
 
 
+def _run(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """The ``place`` of runs known to be repeated, from their first to their last place."""
+    return -((start << 32) | (stop + 1))
+
+
 def _scattered(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Keys that spread rows which need no partner evenly."""
     return mix(doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64))
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring batches joined until they hold ``SETTLE_BYTES``, to settle more repeats at once."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= SETTLE_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _anchor_rows(window: int):
     period, cover = cover_for(window)
     size, chosen = window - period + 1, np.isin(np.arange(period), cover)
     step = max(np.diff([*cover, cover[0] + period]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(_joined(batches), limit=SETTLE_BYTES):
             words = split_words(part.column("text"))
             at, hashes = window_hashes(words, size)
             keep = chosen[words.place[at] % period]
@@ -75,19 +98,18 @@ def _anchor_rows(window: int):
                                          shared]).view(np.int64)),
                 pa.array(np.concatenate([doc[~known], run_doc, none]).astype(np.int64),
                          mask=np.repeat([False, True], [(~known).sum() + len(first), len(none)])),
-                pa.array(np.concatenate([place[~known], run_start, none]).astype(np.int32)),
-                pa.array(np.concatenate([place[~known], place[known][last], none]).astype(np.int32)),
-                pa.array(np.repeat([False, True, False], [(~known).sum(), len(first), len(none)])),
-            ], names=["anchor", "doc_id", "start", "stop", "known"])
+                pa.array(np.concatenate([place[~known] << 32, _run(run_start, place[known][last]), none])),
+            ], names=["anchor", "doc_id", "place"])
     return rows
 
 
 def _places(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and stop of every interval in a column of interval lists."""
+    """Row, first and last place of every run in a column of lists of places."""
     counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    flat = column.flatten()
-    return (np.repeat(np.arange(len(column)), counts), flat.field("start").to_numpy(),
-            flat.field("stop").to_numpy())
+    places = column.flatten().to_numpy()
+    start = np.abs(places) >> 32
+    stop = np.where(places < 0, (np.abs(places) & LOWER_HALF) - 1, start)
+    return np.repeat(np.arange(len(column)), counts), start, stop
 
 
 def _covered(counts: np.ndarray, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -105,12 +127,13 @@ def _passage_rows(window: int):
     period, _ = cover_for(window)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(b.filter(b.column("places").is_valid()) for b in batches):
+        for part in slices(_joined(b.filter(b.column("places").is_valid()) for b in batches),
+                           limit=SETTLE_BYTES):
             words = split_words(part.column("text"))
             row, start, stop = _places(part.column("places"))
             near = _covered(words.counts, row, start - (period - 1), stop)
             at, hashes = window_hashes(words, window)
-            _, checks = window_hashes(words, window, seed=1)
+            checks = window_hashes(words, window, seed=1)[1] >> np.uint64(32)
             at, hashes, checks = at[near[at]], hashes[near[at]], checks[near[at]]
             doc, place = _ids(part)[words.text[at]], words.place[at]
             order = np.lexsort((place, doc, checks, hashes))
@@ -124,12 +147,10 @@ def _passage_rows(window: int):
             keys = _scattered(run_doc, run_start)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([hashes[~known], keys]).view(np.int64)),
-                pa.array(np.concatenate([checks[~known], np.zeros_like(keys)]).view(np.int64)),
                 pa.array(np.concatenate([doc[~known], run_doc]).astype(np.int64)),
-                pa.array(np.concatenate([place[~known], run_start]).astype(np.int32)),
-                pa.array(np.concatenate([place[~known], place[known][last]]).astype(np.int32)),
-                pa.array(np.repeat([False, True], [(~known).sum(), len(first)])),
-            ], names=["hash", "check", "doc_id", "start", "stop", "known"])
+                pa.array(np.concatenate([(place[~known] << 32) | checks[~known].astype(np.int64),
+                                         _run(run_start, place[known][last])])),
+            ], names=["hash", "doc_id", "place"])
     return rows
 
 
@@ -155,7 +176,7 @@ def _kept_rows(window: int):
 
 
 def _by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("places"))
+    return found.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -172,12 +193,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     anchors = docs.where("doc_id IS NOT NULL").mapInArrow(_anchor_rows(window), ANCHORS)
-    repeated = F.col("known") | (F.count(F.lit(1)).over(Window.partitionBy("anchor")) > 1)
+    known = F.col("place") < 0
+    repeated = known | (F.count(F.lit(1)).over(Window.partitionBy("anchor")) > 1)
     marks = _by_document(_where(anchors, repeated).where("doc_id IS NOT NULL"))
     passages = docs.join(marks, "doc_id", "left").mapInArrow(_passage_rows(window), PASSAGES)
-    place = F.struct("doc_id", "start")
-    first = F.min(F.when(~F.col("known"), place)).over(Window.partitionBy("hash", "check"))
-    later = _by_document(_where(passages, F.col("known") | (place > first)))
+    place = F.struct("doc_id", "place")
+    first = F.min(F.when(~known, place)).over(Window.partitionBy("hash", F.col("place").bitwiseAND(LOWER_HALF)))
+    later = _by_document(_where(passages, known | (place > first)))
     return docs.join(later, "doc_id", "left").mapInArrow(_kept_rows(window), KEPT)
 
 
