@@ -11,7 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import contamination, exact_dedup, packing, substring_dedup
+from ledgerlens.llm import (contamination, exact_dedup, jaccard_join, packing, quality, substring_dedup,
+                            toxicity)
+from ledgerlens.llm.labelled import held_out
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -25,6 +27,31 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its class of documents linked by similar word n-grams, and its number of links."""
+    return jaccard_join.link_similar(read(spark, sf_dir, "documents"))
+
+
+def _predictions(scores: DataFrame, least: float) -> DataFrame:
+    """Scores with their fold and the class they predict."""
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the chance that it is toxic, learnt from labels outside the held-out fold."""
+    docs = read(spark, sf_dir, "documents")
+    model = toxicity.learn_toxicity(docs, read(spark, sf_dir, "labels"))
+    return _predictions(toxicity.score_toxicity(docs, model), 0.5)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how likely it is good text, learnt from trusted and unlabelled texts."""
+    docs = read(spark, sf_dir, "documents")
+    model = quality.learn_quality(docs, read(spark, sf_dir, "labels"))
+    return _predictions(quality.score_quality(docs, model), quality.KEEP_SCORE)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its words, those inside benchmark passages, and a digest of the items found."""
     found = contamination.find_contamination(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
