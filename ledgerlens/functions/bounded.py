@@ -1,7 +1,13 @@
 """Broadcast only behind a size check."""
 
+import uuid
+
 from pyspark.sql import DataFrame, functions as F
 
+from ledgerlens.session import checkpoint_dir
+
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Dimension tables (companies, fiscal years, charts of accounts, per-company period
 # arrays) stay far below this many rows even for thousands of companies.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -19,19 +25,23 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived frame as Parquet under the shared checkpoint folder and read
-    it back.
-
-    Used for dimension-sized results that many branches of a plan reuse (the account
-    closure, per-account bucket sums, the long statement). The lineage is cut, so the
-    work behind them runs once and the files survive the loss of an executor. Read
-    back from files, the frame has a known size: the planner broadcasts it only when
-    it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
+    """Write a derived frame as Parquet under the shared checkpoint folder and read it back.
+
+    Used for results that many branches or steps reuse (the account closure, per-account
+    bucket sums, the long statement). The lineage is cut, so the work behind them runs
+    once, its shuffle files are freed as soon as it is written, and the result survives
+    the loss of an executor. Read back from files, the frame has a known size: the planner
+    broadcasts it only when it is under ``spark.sql.autoBroadcastJoinThreshold`` and
+    shuffles it otherwise. The files are deleted when the session's JVM ends.
     """
-    import uuid
-
-    from ledgerlens.session import checkpoint_dir
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens-frames/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.select("*").write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
