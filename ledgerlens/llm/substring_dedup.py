@@ -10,8 +10,8 @@ No key is hot: each slice of texts sends one row for a hash that it holds many t
 settles its other occurrences itself.
 
 Shuffled rows are kept narrow. ``place`` is one number. From 0 it is a single place that still
-needs a partner: the upper half is its first word, the lower half more of the passage's hash. Below
-0 it is, negated, a run of places known to be repeated: the first, and one more than the last.
+needs a partner: its upper half is the first word, its lower half 0. Below 0 it is, negated, a run of
+places known to be repeated: the first, and one more than the last.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ledgerlens.functions.bounded import materialize
 from ledgerlens.llm.texts import mix, slices, split_words, window_hashes
 
 WINDOW_WORDS = 20
@@ -29,8 +30,7 @@ WINDOW_WORDS = 20
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18)}
 
 ANCHORS = "anchor long, doc_id long, place long"
-PASSAGES = "hash long, doc_id long, place long"
-SETTLE_BYTES = 16 << 20
+PASSAGES = "hash long, check int, doc_id long, place long"
 LOWER_HALF = 0xFFFFFFFF
 KEPT = "doc_id long, text string, n_words long, n_removed long"
 
@@ -63,25 +63,13 @@ def _scattered(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64))
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbouring batches joined until they hold ``SETTLE_BYTES``, to settle more repeats at once."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) >= SETTLE_BYTES:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _anchor_rows(window: int):
     period, cover = cover_for(window)
     size, chosen = window - period + 1, np.isin(np.arange(period), cover)
     step = max(np.diff([*cover, cover[0] + period]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(_joined(batches), limit=SETTLE_BYTES):
+        for part in slices(batches):
             words = split_words(part.column("text"))
             at, hashes = window_hashes(words, size)
             keep = chosen[words.place[at] % period]
@@ -127,8 +115,7 @@ def _passage_rows(window: int):
     period, _ = cover_for(window)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(_joined(b.filter(b.column("places").is_valid()) for b in batches),
-                           limit=SETTLE_BYTES):
+        for part in slices(b.filter(b.column("places").is_valid()) for b in batches):
             words = split_words(part.column("text"))
             row, start, stop = _places(part.column("places"))
             near = _covered(words.counts, row, start - (period - 1), stop)
@@ -147,10 +134,10 @@ def _passage_rows(window: int):
             keys = _scattered(run_doc, run_start)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([hashes[~known], keys]).view(np.int64)),
+                pa.array(np.concatenate([checks[~known], np.zeros_like(keys)]).astype(np.int32)),
                 pa.array(np.concatenate([doc[~known], run_doc]).astype(np.int64)),
-                pa.array(np.concatenate([(place[~known] << 32) | checks[~known].astype(np.int64),
-                                         _run(run_start, place[known][last])])),
-            ], names=["hash", "doc_id", "place"])
+                pa.array(np.concatenate([place[~known] << 32, _run(run_start, place[known][last])])),
+            ], names=["hash", "check", "doc_id", "place"])
     return rows
 
 
@@ -195,10 +182,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     anchors = docs.where("doc_id IS NOT NULL").mapInArrow(_anchor_rows(window), ANCHORS)
     known = F.col("place") < 0
     repeated = known | (F.count(F.lit(1)).over(Window.partitionBy("anchor")) > 1)
-    marks = _by_document(_where(anchors, repeated).where("doc_id IS NOT NULL"))
+    marks = materialize(_by_document(_where(anchors, repeated).where("doc_id IS NOT NULL")))
     passages = docs.join(marks, "doc_id", "left").mapInArrow(_passage_rows(window), PASSAGES)
     place = F.struct("doc_id", "place")
-    first = F.min(F.when(~known, place)).over(Window.partitionBy("hash", F.col("place").bitwiseAND(LOWER_HALF)))
+    first = F.min(F.when(~known, place)).over(Window.partitionBy("hash", "check"))
     later = _by_document(_where(passages, known | (place > first)))
     return docs.join(later, "doc_id", "left").mapInArrow(_kept_rows(window), KEPT)
 
