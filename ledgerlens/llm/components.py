@@ -4,13 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlens.session import checkpoint_dir
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed and kept in the shared checkpoint folder, with its lineage cut."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+from ledgerlens.functions.bounded import materialize
 
 
 def _least(links: DataFrame) -> DataFrame:
@@ -33,13 +27,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
     left, right = links.columns
     links = links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).where(
         F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right))).distinct()
-    links, before = checkpointed(links), None
+    links, before = materialize(links), None
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_least(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        large = large.distinct()
         small = large.join(_least(large), "a")
-        links = checkpointed(small.select("a", F.col("root").alias("b")).unionAll(
+        links = materialize(small.select("a", F.col("root").alias("b")).unionAll(
             small.where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))).distinct())
         now = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -5,10 +5,11 @@ band of them share a bucket. Pairs from buckets are compared value by value: aft
 values, a pair is dropped once its chance of reaching the threshold, given the matches so far, is
 below a tolerance. The pairs left are verified exactly on their n-grams.
 
-Buckets are never expanded into all their pairs. In each round every member of a bucket is compared
-with a few leaders, the members that share most buckets with others. Once texts are known to belong
-together they need no further comparison, so later rounds only look at buckets that still hold
-several groups, each led by groups that haven't led that bucket yet.
+Buckets are never expanded into all their pairs. First every member of a bucket is compared with
+its leader, the member that shares most buckets with others. Texts known to belong together need no
+further comparison, so later rounds only look at buckets that still hold several groups. There each
+group sends one member, another one in each bucket and round, to be compared with those of the next
+few groups. Rounds end when one finds nothing new.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ledgerlens.llm.components import checkpointed, connected_groups
+from ledgerlens.functions.bounded import materialize
+from ledgerlens.llm.components import connected_groups
 from ledgerlens.llm.texts import ALPHANUMERIC, TO_WORDS, mix, slices, split_words, window_hashes
 
 SHINGLE_WORDS = 5
@@ -30,7 +32,7 @@ BANDS, BAND_ROWS = 25, 4
 VALUES = BANDS * BAND_ROWS
 BLOCK = 10
 TOLERANCE = 1e-4
-LEADERS = 6
+NEIGHBOURS = 8
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
 
@@ -149,17 +151,21 @@ def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     return pairs
 
 
-def _leaders(buckets: DataFrame, count: int) -> DataFrame:
-    """The densest member of each of ``count`` groups in every bucket, groups in order of that."""
-    member = F.struct("weight", "node")
-    groups = buckets.groupBy("key", "group").agg(F.max(member).alias("leader"))
-    if count == 1:
-        best = groups.groupBy("key").agg(F.max(F.struct("leader", "group")).alias("best"))
-        return best.select("key", F.col("best.group").alias("led"), F.col("best.leader.node").alias("leader"))
-    # Groups per bucket are few after the first round: texts that agree on a band are mostly similar.
-    order = Window.partitionBy("key").orderBy(F.desc("leader"))
-    return (groups.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-            .select("key", F.col("group").alias("led"), F.col("leader.node").alias("leader")))
+def _first_pairs(buckets: DataFrame) -> DataFrame:
+    """Every member of a bucket with the bucket's densest member."""
+    leaders = buckets.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("leader"))
+    return buckets.join(leaders, "key").select("node", F.col("leader.node").alias("other"))
+
+
+def _later_pairs(buckets: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """One member of each group in a bucket with those of the next few groups, in random order."""
+    chance = F.xxhash64("key", "node", F.lit(turn))
+    grouped = buckets.join(groups.withColumnRenamed("item", "node"), "node", "left").withColumn(
+        "group", F.coalesce("group", "node"))
+    sent = grouped.groupBy("key", "group").agg(F.min(F.struct(chance.alias("order"), "node")).alias("sent"))
+    following = Window.partitionBy("key").orderBy("sent").rowsBetween(1, NEIGHBOURS)
+    return sent.select(F.col("sent.node").alias("node"), F.collect_list("sent.node").over(following).alias("others")
+                       ).select("node", F.explode("others").alias("other"))
 
 
 def link_similar(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS,
@@ -178,33 +184,29 @@ def link_similar(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: i
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = docs.where("doc_id IS NOT NULL")
-    nodes = checkpointed(
+    nodes = materialize(
         known.mapInArrow(_signature_rows(shingle_words), "doc_id long, content binary, signature binary")
         .groupBy("content").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
     bands = nodes.select("node", "signature").mapInArrow(_band_rows, "key long, node long")
     sizes = bands.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = bands.join(sizes, "key")
     weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    buckets = checkpointed(shared.select("key", "node").join(weights, "node").withColumn("group", F.col("node")))
-    texts = known.withColumnRenamed("doc_id", "node")
-    links, groups, count = None, None, 1
-    while not buckets.isEmpty():
-        leaders = checkpointed(_leaders(buckets, count))
-        pairs = (buckets.join(leaders, "key").where(F.col("group") != F.col("led"))
-                 .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
-        likely = checkpointed(_with_both(pairs, nodes, "signature").mapInArrow(
-            _promising_rows(threshold, tolerance), "a long, b long").distinct())
-        ends = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        similar = checkpointed(_with_both(likely, texts.join(ends, "node", "left_semi"), "text").mapInArrow(
+    buckets = materialize(shared.select("key", "node").join(weights, "node"))
+    candidates = buckets.select("node").distinct().hint("merge")
+    texts = materialize(known.withColumnRenamed("doc_id", "node").join(candidates, "node", "left_semi"))
+    links, groups, turn = None, None, 0
+    while True:
+        pairs = _later_pairs(buckets, groups, turn) if turn else _first_pairs(buckets)
+        pairs = pairs.where("node <> other").select(F.greatest("node", "other").alias("a"),
+                                                    F.least("node", "other").alias("b")).distinct()
+        likely = materialize(_with_both(pairs, nodes, "signature").mapInArrow(
+            _promising_rows(threshold, tolerance), "a long, b long"))
+        similar = materialize(_with_both(likely, texts, "text").mapInArrow(
             _similar_rows(shingle_words, threshold), "a long, b long").distinct())
+        if similar.isEmpty():
+            break
         links = similar if links is None else links.unionAll(similar)
-        groups = checkpointed(connected_groups(links))
-        # A group that led a bucket was compared with all of it. What is left matters where other groups remain.
-        rest = buckets.join(leaders.select("key", F.col("led").alias("group")), ["key", "group"], "left_anti")
-        rest = rest.drop("group").join(groups.withColumnRenamed("item", "node"), "node", "left").withColumn(
-            "group", F.coalesce("group", "node"))
-        several = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        buckets, count = checkpointed(rest.join(several.select("key"), "key", "left_semi")), LEADERS
+        groups, turn = materialize(connected_groups(links)), turn + 1
     members = docs.mapInArrow(_content_rows, "doc_id long, content binary").join(
         nodes.select("content", "node"), "content", "left")
     if groups is None:
