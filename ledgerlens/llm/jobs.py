@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import (contamination, exact_dedup, jaccard_join, packing, quality, substring_dedup,
-                            toxicity)
+from ledgerlens.llm import (contamination, exact_dedup, jaccard_join, line_dedup, lm_scoring, packing, quality,
+                            substring_dedup, toxicity)
 from ledgerlens.llm.labelled import held_out
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -52,6 +52,21 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _predictions(quality.score_quality(docs, model), quality.KEEP_SCORE)
 
 
+def distinct_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how many lines it has before and after near-repeated lines go, and a digest of the rest."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))
+    kept = line_dedup.remove_repeated_lines(docs)
+    return kept.select("doc_id", "n_lines", F.when(F.col("text") == "", 0).otherwise(
+        F.size(F.split("text", "\n"))).alias("n_kept"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def trusted_text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how much more it reads like trusted texts than like the corpus at large."""
+    docs = read(spark, sf_dir, "documents")
+    good = read(spark, sf_dir, "labels").where((F.col("quality") == 1) & ~held_out()).select("doc_id").distinct()
+    return lm_scoring.score_by_difference(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its words, those inside benchmark passages, and a digest of the items found."""
     found = contamination.find_contamination(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
