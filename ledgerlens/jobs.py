@@ -76,8 +76,12 @@ def ledger_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posting_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Current non-cancelled lines that cannot be reported, with the first failed check."""
-    return ledger.quarantine(_tables(spark, folder))
+    """Write the quarantine (current non-cancelled lines that cannot be reported, with the
+    first failed check) and return it read back."""
+    found = ledger.quarantine(_tables(spark, folder))
+    path = _scratch(spark, "posting_validation")
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def ledger_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,7 +336,7 @@ def total_credit(spark: SparkSession, folder: str) -> DataFrame:
 def opening_balance_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the previous financial year was closed, per company."""
     b, _ = _balances(spark, folder)
-    return closing.opening_balance_check(st.opening_sections(b))
+    return closing.opening_balance_check(st.opening_sections(b), _tables(spark, folder).companies)
 
 
 def profit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,11 +394,11 @@ def unclosed_year_adjustment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide balance sheet: one amount column per period."""
+    """Wide balance sheet with the first three periods side by side."""
     t = _tables(spark, folder)
     b = compute_balances(t, default_request())
     long = st.statement(t, default_request(), balances=b)
-    return views.period_pivot(long, b.periods)
+    return views.period_pivot(long, b.periods, 3)
 
 
 def growth_view(spark: SparkSession, folder: str) -> DataFrame:

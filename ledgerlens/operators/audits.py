@@ -172,7 +172,9 @@ def fiscal_year_validation(years: DataFrame) -> DataFrame:
         "company", "fiscal_year", F.lit("repeated").alias("problem"))
     bad_range = years.where(F.col("year_end_date") < F.col("year_start_date")).select(
         "company", "fiscal_year", F.lit("bad_range").alias("problem"))
-    distinct = years.select("company", "fiscal_year", "year_start_date", "year_end_date").distinct()
+    # A year that ends before it starts has no days to overlap or to leave a gap around.
+    distinct = (years.where(F.col("year_end_date") >= F.col("year_start_date"))
+                .select("company", "fiscal_year", "year_start_date", "year_end_date").distinct())
     # Sorted by start, a year overlaps another exactly when it starts on or before the
     # latest end among the years before it, or the next year starts on or before its end.
     w = Window.partitionBy("company").orderBy("year_start_date", "year_end_date", "fiscal_year")

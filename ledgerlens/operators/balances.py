@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.functions.bounded import materialize
-from ledgerlens.functions.money import MONEY, zero, money_sum, natural_sign
+from ledgerlens.functions.money import MONEY, zero, money_sum, natural_sign, translated
 from ledgerlens.operators.calendar import (assign_bucket, bucket_bounds, date_cuts,
                                            opening_buckets, period_cuts, periods_with_buckets,
                                            request_periods)
@@ -123,7 +123,7 @@ def compute_balances(tables: Tables, request: ReportRequest,
                       F.coalesce("amount", zero()).alias("amount")))
     if rate is not None:
         filled = (filled.join(rate, "company")
-                  .withColumn("amount", F.round(F.col("amount") * F.col("rate"), 2).cast(MONEY))
+                  .withColumn("amount", translated(F.col("amount"), F.col("rate")))
                   .drop("rate"))
     filled = materialize(filled)
     leaf = filled.where(F.col("period_idx") >= 1)

@@ -52,14 +52,17 @@ def total_credit(section_totals: DataFrame) -> DataFrame:
     return s.select("company", "period_idx", tc.alias("total_credit"))
 
 
-def opening_balance_check(opening_sections: DataFrame) -> DataFrame:
+def opening_balance_check(opening_sections: DataFrame,
+                          companies: DataFrame | None = None) -> DataFrame:
     """Opening A - L - E per company, each term and the result rounded half up to 2 places.
 
-    ``opening_sections``: company, root_type, opening (section sums; one row per
-    company, a company with no sections may be absent). Columns: company,
-    difference, message.
+    ``opening_sections``: company, root_type, opening (section sums). With ``companies``
+    there is one row for each of them, 0 where a company has no sections. Columns:
+    company, difference, message.
     """
     s = _pivot_sections(opening_sections, "opening", ["company"])
+    if companies is not None:
+        s = companies.select("company").distinct().join(s, "company", "left")
     term = [round_half_up(F.coalesce(c, zero())) for c in ("A", "L", "E")]
     diff = round_half_up(term[0] - term[1] - term[2]).cast(MONEY)
     return s.select("company", diff.alias("difference")).withColumn(

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlens.functions.money import MONEY, zero
+from ledgerlens.functions.money import MONEY, translated as in_currency, zero
 from ledgerlens.operators.balances import request_lines, section_totals_at
 from ledgerlens.operators.calendar import request_periods
 from ledgerlens.operators.companies import company_tree
-from ledgerlens.operators.currency import rate_as_of
+from ledgerlens.operators.currency import rate_as_of, require_rates
 from ledgerlens.sources.tables import Tables
 from ledgerlens.spec import ReportRequest
 
@@ -29,7 +29,8 @@ def section_totals_as_of(tables: Tables, request: ReportRequest, as_of: DataFram
 def consolidated_summary(tables: Tables, request: ReportRequest) -> DataFrame:
     """A, L, E and profit per group company and period, summed over the group's members
     (itself included), each member's section totals translated into the group's
-    currency and rounded half up to 2 places. No intercompany elimination.
+    currency and rounded half up to 2 places. No intercompany elimination. A member without
+    a rate is an error, since its amounts would be missing from the sums.
 
     Columns: group_company, period_idx, asset, liability, equity, profit.
     """
@@ -46,8 +47,9 @@ def consolidated_summary(tables: Tables, request: ReportRequest) -> DataFrame:
                                              .alias("from_currency")), "company"))
     totals = section_totals_as_of(tables, request, members.select("company", "as_of"))
     rated = rate_as_of(members, tables.rates)
+    require_rates(rated)
     translated = (rated.join(totals, ["company", "as_of"])
-                  .withColumn("amount", F.round(F.col("amount") * F.col("rate"), 2)))
+                  .withColumn("amount", in_currency(F.col("amount"), F.col("rate"))))
 
     def pick(rt):
         return F.sum(F.when(F.col("root_type") == rt, F.col("amount")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ledgerlens.functions.money import percent_change
 from ledgerlens.functions.tags import is_tag
 from ledgerlens.operators.filters import mask_root_amounts, zero_row_filter
 
@@ -25,12 +26,13 @@ def statement_union(long: DataFrame) -> DataFrame:
                        "warn_if_negative", "amount")
 
 
-def period_pivot(long: DataFrame, periods: DataFrame, n_periods: int = 3) -> DataFrame:
+def period_pivot(long: DataFrame, periods: DataFrame, n_periods: int | None = None) -> DataFrame:
     """One row per line with p1..pN amount columns and the period keys in order.
 
     Columns: company, row_kind, root_type, account, account_name, indent, p1..pN,
-    total, period_keys.
+    total, period_keys. Without ``n_periods`` every period gets a column.
     """
+    n_periods = n_periods or periods.agg(F.max("period_idx")).first()[0] or 0
     idx = list(range(1, n_periods + 1))
     wide = (long.groupBy(*LINE, "account_name", "indent", "total")
             .pivot("period_idx", idx).agg(F.first("amount")))
@@ -54,23 +56,19 @@ def growth_view(long: DataFrame) -> DataFrame:
     prev_idx = F.lag("period_idx").over(w)
     out = long.withColumn("_prev", prev).withColumn("_pi", prev_idx)
     valid = (F.col("_pi") == F.col("period_idx") - 1) & (F.col("_prev") != 0)
-    growth = F.round(F.try_divide((F.col("amount") - F.col("_prev")) * 100, F.abs("_prev")), 2)
+    growth = percent_change(F.col("amount"), F.col("_prev"))
     return out.select("company", "period_idx", "row_kind", "root_type", "account", "amount",
                       F.when(valid, growth).cast("decimal(38,2)").alias("growth"))
 
 
 def statutory_view(long: DataFrame, closure: DataFrame) -> DataFrame:
     """The filing layout: accounts to three levels (amounts already rolled up), the
-    provisional and total credit lines; no section totals, no all-zero accounts, root
-    amounts blanked."""
-    kept = long.where(((F.col("row_kind") == "account") & (F.col("indent") <= 2)) |
-                      F.col("row_kind").isin("provisional", "total_credit"))
-    return mask_root_amounts(zero_row_filter(kept, closure_of_shown(long, closure)))
-
-
-def closure_of_shown(long: DataFrame, closure: DataFrame) -> DataFrame:
-    """Closure pairs; zero checks look at all descendants, including cut levels."""
-    return closure.select("company", "ancestor", "descendant")
+    provisional and total credit lines; no section totals, root amounts blanked. Accounts
+    go only when they and all accounts below them, at any level, are zero throughout."""
+    moving = zero_row_filter(long, closure)
+    return mask_root_amounts(moving.where(
+        ((F.col("row_kind") == "account") & (F.col("indent") <= 2)) |
+        F.col("row_kind").isin("provisional", "total_credit")))
 
 
 def with_schedule(long: DataFrame) -> DataFrame:

@@ -143,5 +143,8 @@ def read_clean(spark, clean_path: str, with_year: bool = False) -> DataFrame:
     ``with_year`` keeps the posting_year partition column, so date bounds can prune
     whole folders.
     """
-    df = spark.read.parquet(clean_path)
+    # Declared types: folder names alone would turn a company code like 0100 into a number.
+    types = {f.name: f.dataType.simpleString() for f in GL_POSTINGS} | {"net": "decimal(19,2)"}
+    schema = ", ".join(f"{c} {types[c]}" for c in CLEAN_COLUMNS)
+    df = spark.read.schema(f"{schema}, posting_year int").parquet(clean_path)
     return df.select(*CLEAN_COLUMNS, *(["posting_year"] if with_year else []))
