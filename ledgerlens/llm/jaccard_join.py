@@ -1,15 +1,15 @@
 """Link documents whose sets of word n-grams are similar, and group them.
 
-Equal texts are merged first. Each remaining text gets MinHash values; texts that agree on a whole
-band of them share a bucket. Pairs from buckets are compared value by value: after each block of
-values, a pair is dropped once its chance of reaching the threshold, given the matches so far, is
-below a tolerance. The pairs left are verified exactly on their n-grams.
-
-Buckets are never expanded into all their pairs. First every member of a bucket is compared with
-its leader, the member that shares most buckets with others. Texts known to belong together need no
-further comparison, so later rounds only look at buckets that still hold several groups. There each
-group sends one member, another one in each bucket and round, to be compared with those of the next
-few groups. Rounds end when one finds nothing new.
+Equal texts are merged first. Each remaining text gets MinHash values; texts that agree on all
+values of one of ``KEYS`` small selections share a bucket. Pairs from buckets are compared on two
+bits of each value, block by block: a pair is dropped once its chance of reaching the threshold,
+given the matches so far, is below a tolerance. The pairs left are verified exactly on their n-grams.
+
+Large groups are never expanded into all their pairs. Twice, every member of a bucket is compared
+with one of its members only, and what belongs together by then needs no further comparison. After
+that each text outside its bucket's largest group is compared with all members of other groups. Of
+the promising pairs found so, the likeliest are verified first, as the others often lie within one
+group by then. No promising pair between two groups is left unverified.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlens.functions.bounded import materialize
 from ledgerlens.llm.components import connected_groups
@@ -28,13 +28,17 @@ from ledgerlens.llm.texts import ALPHANUMERIC, TO_WORDS, mix, slices, split_word
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-BANDS, BAND_ROWS = 25, 4
-VALUES = BANDS * BAND_ROWS
-BLOCK = 10
-TOLERANCE = 1e-4
-NEIGHBOURS = 8
+VALUES = 128
+KEYS, KEY_VALUES = 50, 7
+TOLERANCE = 1e-5
+# A 64-bit number holds two bits of each of 32 values.
+BLOCK = 32
+SKETCH = [f"sketch{k}" for k in range(VALUES // BLOCK)]
+FIRST_VERIFIED, MORE_VERIFIED = 2, 16
 
-_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
+_RANDOM = np.random.default_rng(11)
+_FACTORS = _RANDOM.integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
+_SELECTIONS = np.array([_RANDOM.choice(VALUES, KEY_VALUES, replace=False) for _ in range(KEYS)])
 
 
 def _contents(texts: pa.Array) -> list[bytes]:
@@ -69,20 +73,45 @@ def signatures(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return text[first], values
 
 
+def bucket_keys(values: np.ndarray) -> np.ndarray:
+    """One key for each selection of values, per text."""
+    keys = np.broadcast_to(np.arange(KEYS, dtype=np.uint64), (len(values), KEYS)).copy()
+    for k in range(KEY_VALUES):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, _SELECTIONS[:, k]])
+    return keys.view(np.int64)
+
+
+def sketches(values: np.ndarray) -> np.ndarray:
+    """Two bits of every value, packed in order into 64-bit numbers, per text."""
+    bits = (values & np.uint32(3)).astype(np.uint64).reshape(len(values), len(SKETCH), BLOCK)
+    return np.bitwise_or.reduce(bits << np.arange(0, 2 * BLOCK, 2, dtype=np.uint64), axis=2).view(np.int64)
+
+
 def least_matches(threshold: float, tolerance: float) -> list[int]:
     """After each block of values: the fewest matches with which a pair stays.
 
-    With every similarity equally likely beforehand, m matches in n values leave a chance of
-    P(Binomial(n + 1, threshold) <= m) that the similarity is at least the threshold.
+    Two bits match with chance 1/4 + 3/4 s at similarity s. With every s equally likely beforehand,
+    m matches in n values leave the chance P(Binomial(n + 1, p) <= m) / P(Binomial(n + 1, 1/4) <= m)
+    that s is at least the threshold, where p is the chance of a match at the threshold.
     """
-    least = []
-    for n in range(BLOCK, VALUES + 1, BLOCK):
-        chance, m = 0.0, -1
-        while chance < tolerance:
-            m += 1
-            chance += comb(n + 1, m) * threshold ** m * (1 - threshold) ** (n + 1 - m)
-        least.append(m)
-    return least
+    def at_most(m: int, n: int, p: float) -> float:
+        return sum(comb(n, k) * p ** k * (1 - p) ** (n - k) for k in range(m + 1))
+
+    at_threshold = 0.25 + 0.75 * threshold
+    return [next(m for m in range(n + 1)
+                 if at_most(m, n + 1, at_threshold) >= tolerance * at_most(m, n + 1, 0.25))
+            for n in range(BLOCK, VALUES + 1, BLOCK)]
+
+
+def _compared(threshold: float, tolerance: float) -> tuple[Column, Column]:
+    """Whether a pair of sketches stays after every block, and its number of matches."""
+    stays, matches = F.lit(True), F.lit(0)
+    for name, fewest in zip(SKETCH, least_matches(threshold, tolerance)):
+        differ = F.col(name).bitwiseXOR(F.col(f"other_{name}"))
+        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(0x5555555555555555)
+        matches = matches + BLOCK - F.bit_count(differ)
+        stays = stays & (matches >= fewest)
+    return stays, matches
 
 
 def _signature_rows(size: int):
@@ -90,9 +119,11 @@ def _signature_rows(size: int):
         for part in slices(batches):
             at, values = signatures(part.column("text"), size)
             part = part.take(pa.array(at))
+            keys = pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * KEYS,
+                                            bucket_keys(values).reshape(-1))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(_contents(part.column("text")), pa.binary()),
-                 pa.array([v.tobytes() for v in values], pa.binary())], names=["doc_id", "content", "signature"])
+                [part.column("doc_id"), pa.array(_contents(part.column("text")), pa.binary()), keys,
+                 *[pa.array(column) for column in sketches(values).T]], names=["doc_id", "content", "keys", *SKETCH])
     return rows
 
 
@@ -102,32 +133,6 @@ def _content_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [part.column("doc_id"), pa.array(_contents(part.column("text")), pa.binary())], names=["doc_id", "content"])
 
 
-def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, BANDS, BAND_ROWS)
-        key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2]).copy()
-        for k in range(BAND_ROWS):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k])
-        nodes = np.repeat(batch.column("node").to_numpy(), BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(key.reshape(-1).view(np.int64)), pa.array(nodes)], names=["key", "node"])
-
-
-def _promising_rows(threshold: float, tolerance: float):
-    least = least_matches(threshold, tolerance)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, VALUES)
-                    for c in ("signature_a", "signature_b"))
-            alive, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-            for k, fewest in enumerate(least):
-                block = slice(k * BLOCK, (k + 1) * BLOCK)
-                matches[alive] += (a[alive, block] == b[alive, block]).sum(axis=1)
-                alive = alive[matches[alive] >= fewest]
-            yield batch.select(["a", "b"]).take(pa.array(alive))
-    return rows
-
-
 def _similar_rows(size: int, threshold: float):
     def sets(texts: pa.Array) -> list[np.ndarray]:
         text, hashes = _shingles(texts, size)
@@ -144,28 +149,64 @@ def _similar_rows(size: int, threshold: float):
     return rows
 
 
-def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Pairs with ``name`` of both ends, from ``values`` by ``node``."""
-    for end in ("a", "b"):
-        pairs = pairs.join(values.select(F.col("node").alias(end), F.col(name).alias(f"{name}_{end}")), end)
-    return pairs
+def _others(members: DataFrame) -> DataFrame:
+    """The columns of bucket members renamed, to stand beside other members of the same key."""
+    return members.select("key", *[F.col(c).alias(f"other_{c}") for c in members.columns if c != "key"])
 
 
-def _first_pairs(buckets: DataFrame) -> DataFrame:
-    """Every member of a bucket with the bucket's densest member."""
-    leaders = buckets.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("leader"))
-    return buckets.join(leaders, "key").select("node", F.col("leader.node").alias("other"))
+def _with_one_each(buckets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every member of a bucket beside the one of ``candidates`` that shares most buckets with others."""
+    order = ["weight", *[c for c in candidates.columns if c not in ("key", "weight")]]
+    leaders = candidates.groupBy("key").agg(F.max(F.struct(*order)).alias("leader")).select("key", "leader.*")
+    return buckets.join(_others(leaders), "key")
 
 
-def _later_pairs(buckets: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """One member of each group in a bucket with those of the next few groups, in random order."""
-    chance = F.xxhash64("key", "node", F.lit(turn))
+def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several groups, with their ``group`` and the largest one, ``main``."""
     grouped = buckets.join(groups.withColumnRenamed("item", "node"), "node", "left").withColumn(
         "group", F.coalesce("group", "node"))
-    sent = grouped.groupBy("key", "group").agg(F.min(F.struct(chance.alias("order"), "node")).alias("sent"))
-    following = Window.partitionBy("key").orderBy("sent").rowsBetween(1, NEIGHBOURS)
-    return sent.select(F.col("sent.node").alias("node"), F.collect_list("sent.node").over(following).alias("others")
-                       ).select("node", F.explode("others").alias("other"))
+    main = (grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+            .agg(F.max(F.struct("n", "group")).alias("most"), F.count(F.lit(1)).alias("groups"))
+            .where("groups > 1").select("key", F.col("most.group").alias("main")))
+    return materialize(grouped.join(main, "key"))
+
+
+def _verify(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """The pairs that are similar by their texts, larger id first."""
+    pairs = pairs.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
+    return materialize(pairs.mapInArrow(_similar_rows(size, threshold), "a long, b long").distinct())
+
+
+def _similar_pairs(buckets: DataFrame, texts: DataFrame, size: int, threshold: float,
+                   tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """Similar pairs that connect all groups, and the groups."""
+    stays, matches = _compared(threshold, tolerance)
+    links = _verify(_with_one_each(buckets, buckets).where(F.col("node") != F.col("other_node")).where(stays),
+                    texts, size, threshold)
+    groups = connected_groups(links)
+    members = _unsettled(buckets, groups)
+    second = _with_one_each(members, members.where(F.col("group") != F.col("main")))
+    links = links.unionAll(_verify(second.where(F.col("group") != F.col("other_group")).where(stays),
+                                   texts, size, threshold))
+    groups = materialize(connected_groups(links))
+    members = _unsettled(buckets, groups)
+    between = members.where(F.col("group") != F.col("main")).join(_others(members), "key").where(
+        (F.col("group") != F.col("other_group"))
+        & ((F.col("other_group") == F.col("main")) | (F.col("node") < F.col("other_node"))))
+    pairs = materialize(between.where(stays).select("node", "other_node", matches.alias("matches")).distinct())
+    likeliest, most = Window.partitionBy("node").orderBy(F.desc("matches"), "other_node"), FIRST_VERIFIED
+    while not pairs.isEmpty():
+        ranked = pairs.withColumn("rank", F.row_number().over(likeliest))
+        links = links.unionAll(_verify(ranked.where(F.col("rank") <= most), texts, size, threshold))
+        groups = materialize(connected_groups(links))
+        pairs = ranked.where(F.col("rank") > most).drop("rank")
+        for end in ("node", "other_node"):
+            pairs = pairs.join(groups.select(F.col("item").alias(end), F.col("group").alias(f"{end}_group")), end, "left")
+        apart = F.coalesce("node_group", "node") != F.coalesce("other_node_group", "other_node")
+        pairs, most = materialize(pairs.where(apart).select("node", "other_node", "matches")), most * MORE_VERIFIED
+    return links, groups
 
 
 def link_similar(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS,
@@ -184,34 +225,24 @@ def link_similar(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: i
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = docs.where("doc_id IS NOT NULL")
+    columns = ["keys", *SKETCH]
+    types = ", ".join(["doc_id long, content binary, keys array<long>", *[f"{c} long" for c in SKETCH]])
     nodes = materialize(
-        known.mapInArrow(_signature_rows(shingle_words), "doc_id long, content binary, signature binary")
-        .groupBy("content").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
-    bands = nodes.select("node", "signature").mapInArrow(_band_rows, "key long, node long")
-    sizes = bands.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = bands.join(sizes, "key")
+        known.mapInArrow(_signature_rows(shingle_words), types).groupBy("content")
+        .agg(F.min("doc_id").alias("node"), F.first(F.struct(*columns)).alias("values"))
+        .select("content", "node", "values.*"))
+    # Both sides of the join read one shuffle by key.
+    keys = nodes.select("node", F.explode("keys").alias("key")).repartition("key")
+    sizes = keys.groupBy("key").agg(F.count("node").alias("size")).where("size > 1")
+    shared = materialize(keys.join(sizes, "key"))
     weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    buckets = materialize(shared.select("key", "node").join(weights, "node"))
-    candidates = buckets.select("node").distinct().hint("merge")
-    texts = materialize(known.withColumnRenamed("doc_id", "node").join(candidates, "node", "left_semi"))
-    links, groups, turn = None, None, 0
-    while True:
-        pairs = _later_pairs(buckets, groups, turn) if turn else _first_pairs(buckets)
-        pairs = pairs.where("node <> other").select(F.greatest("node", "other").alias("a"),
-                                                    F.least("node", "other").alias("b")).distinct()
-        likely = materialize(_with_both(pairs, nodes, "signature").mapInArrow(
-            _promising_rows(threshold, tolerance), "a long, b long"))
-        similar = materialize(_with_both(likely, texts, "text").mapInArrow(
-            _similar_rows(shingle_words, threshold), "a long, b long").distinct())
-        if similar.isEmpty():
-            break
-        links = similar if links is None else links.unionAll(similar)
-        groups, turn = materialize(connected_groups(links)), turn + 1
+    buckets = materialize(shared.select("key", "node").join(
+        weights.join(nodes.select("node", *SKETCH), "node"), "node"))
+    texts = materialize(known.withColumnRenamed("doc_id", "node").join(
+        shared.select("node").distinct().hint("merge"), "node", "left_semi"))
+    links, groups = _similar_pairs(buckets, texts, shingle_words, threshold, tolerance)
     members = docs.mapInArrow(_content_rows, "doc_id long, content binary").join(
         nodes.select("content", "node"), "content", "left")
-    if groups is None:
-        return members.select("doc_id", F.coalesce("node", "doc_id").alias("class_id"),
-                              F.coalesce("node", "doc_id").alias("text_id"), F.lit(0).cast("long").alias("n_links"))
     degrees = (links.distinct().select(F.explode(F.array("a", "b")).alias("node"))
                .groupBy("node").agg(F.count(F.lit(1)).alias("n_links")))
     linked = groups.select(F.col("item").alias("node"), F.col("group").alias("root")).join(degrees, "node")

@@ -67,12 +67,12 @@ def test_empty_table(spark):
 
 def test_pruning_keeps_pairs_at_the_threshold():
     """A pair at the threshold rarely falls under the fewest matches asked for."""
-    least, chance = least_matches(0.8, 1e-4), random.Random(0)
+    least, chance = least_matches(0.8, 1e-5), random.Random(0)
     lost = 0
     for _ in range(5000):
-        hits = [chance.random() < 0.8 for _ in range(100)]
-        lost += any(sum(hits[:10 * (k + 1)]) < m for k, m in enumerate(least))
-    assert lost < 25 and least[-1] > 50
+        hits = [chance.random() < 0.85 for _ in range(128)]
+        lost += any(sum(hits[:32 * (k + 1)]) < m for k, m in enumerate(least))
+    assert lost < 25 and least[-1] > 80
 
 
 def test_groups_of_chains_stars_and_rings(spark):
