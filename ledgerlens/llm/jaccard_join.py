@@ -30,11 +30,11 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 VALUES = 128
 KEYS, KEY_VALUES = 50, 7
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 # A 64-bit number holds two bits of each of 32 values.
 BLOCK = 32
 SKETCH = [f"sketch{k}" for k in range(VALUES // BLOCK)]
-FIRST_VERIFIED, MORE_VERIFIED = 2, 16
+FIRST_VERIFIED, MORE_VERIFIED = 4, 64
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
@@ -188,10 +188,11 @@ def _similar_pairs(buckets: DataFrame, texts: DataFrame, size: int, threshold: f
     groups = connected_groups(links)
     members = _unsettled(buckets, groups)
     second = _with_one_each(members, members.where(F.col("group") != F.col("main")))
-    links = links.unionAll(_verify(second.where(F.col("group") != F.col("other_group")).where(stays),
-                                   texts, size, threshold))
-    groups = materialize(connected_groups(links))
-    members = _unsettled(buckets, groups)
+    found = _verify(second.where(F.col("group") != F.col("other_group")).where(stays), texts, size, threshold)
+    if not found.isEmpty():
+        links = links.unionAll(found)
+        groups = connected_groups(links)
+        members = _unsettled(buckets, groups)
     between = members.where(F.col("group") != F.col("main")).join(_others(members), "key").where(
         (F.col("group") != F.col("other_group"))
         & ((F.col("other_group") == F.col("main")) | (F.col("node") < F.col("other_node"))))
@@ -199,13 +200,17 @@ def _similar_pairs(buckets: DataFrame, texts: DataFrame, size: int, threshold: f
     likeliest, most = Window.partitionBy("node").orderBy(F.desc("matches"), "other_node"), FIRST_VERIFIED
     while not pairs.isEmpty():
         ranked = pairs.withColumn("rank", F.row_number().over(likeliest))
-        links = links.unionAll(_verify(ranked.where(F.col("rank") <= most), texts, size, threshold))
-        groups = materialize(connected_groups(links))
+        found = _verify(ranked.where(F.col("rank") <= most), texts, size, threshold)
         pairs = ranked.where(F.col("rank") > most).drop("rank")
-        for end in ("node", "other_node"):
-            pairs = pairs.join(groups.select(F.col("item").alias(end), F.col("group").alias(f"{end}_group")), end, "left")
-        apart = F.coalesce("node_group", "node") != F.coalesce("other_node_group", "other_node")
-        pairs, most = materialize(pairs.where(apart).select("node", "other_node", "matches")), most * MORE_VERIFIED
+        if not found.isEmpty():
+            links = links.unionAll(found)
+            groups = connected_groups(links)
+            for end in ("node", "other_node"):
+                pairs = pairs.join(groups.select(F.col("item").alias(end), F.col("group").alias(f"{end}_group")),
+                                   end, "left")
+            pairs = pairs.where(F.coalesce("node_group", "node") != F.coalesce("other_node_group", "other_node")
+                                ).select("node", "other_node", "matches")
+        pairs, most = materialize(pairs), most * MORE_VERIFIED
     return links, groups
 
 
