@@ -5,11 +5,10 @@ values of one of ``KEYS`` small selections share a bucket. Pairs from buckets ar
 bits of each value, block by block: a pair is dropped once its chance of reaching the threshold,
 given the matches so far, is below a tolerance. The pairs left are verified exactly on their n-grams.
 
-Large groups are never expanded into all their pairs. Twice, every member of a bucket is compared
-with one of its members only, and what belongs together by then needs no further comparison. After
-that each text outside its bucket's largest group is compared with all members of other groups. Of
-the promising pairs found so, the likeliest are verified first, as the others often lie within one
-group by then. No promising pair between two groups is left unverified.
+Large groups are never expanded into all their pairs. First every member of a bucket is compared with
+one of its members only, and what belongs together by then needs no further comparison. After that
+each text outside its bucket's largest group is compared with all members of other groups, and no
+promising pair found so is left unverified.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.functions.bounded import materialize
 from ledgerlens.llm.components import connected_groups
@@ -28,13 +27,12 @@ from ledgerlens.llm.texts import ALPHANUMERIC, TO_WORDS, mix, slices, split_word
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-VALUES = 128
+VALUES = 256
 KEYS, KEY_VALUES = 50, 7
 TOLERANCE = 1e-4
 # A 64-bit number holds two bits of each of 32 values.
 BLOCK = 32
 SKETCH = [f"sketch{k}" for k in range(VALUES // BLOCK)]
-FIRST_VERIFIED, MORE_VERIFIED = 4, 64
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
@@ -103,15 +101,15 @@ def least_matches(threshold: float, tolerance: float) -> list[int]:
             for n in range(BLOCK, VALUES + 1, BLOCK)]
 
 
-def _compared(threshold: float, tolerance: float) -> tuple[Column, Column]:
-    """Whether a pair of sketches stays after every block, and its number of matches."""
+def _promising(threshold: float, tolerance: float) -> Column:
+    """Whether a pair of sketches stays after every block."""
     stays, matches = F.lit(True), F.lit(0)
     for name, fewest in zip(SKETCH, least_matches(threshold, tolerance)):
         differ = F.col(name).bitwiseXOR(F.col(f"other_{name}"))
         differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(0x5555555555555555)
         matches = matches + BLOCK - F.bit_count(differ)
         stays = stays & (matches >= fewest)
-    return stays, matches
+    return stays
 
 
 def _signature_rows(size: int):
@@ -154,11 +152,11 @@ def _others(members: DataFrame) -> DataFrame:
     return members.select("key", *[F.col(c).alias(f"other_{c}") for c in members.columns if c != "key"])
 
 
-def _with_one_each(buckets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every member of a bucket beside the one of ``candidates`` that shares most buckets with others."""
-    order = ["weight", *[c for c in candidates.columns if c not in ("key", "weight")]]
-    leaders = candidates.groupBy("key").agg(F.max(F.struct(*order)).alias("leader")).select("key", "leader.*")
-    return buckets.join(_others(leaders), "key")
+def _with_one_each(buckets: DataFrame) -> DataFrame:
+    """Every member of a bucket beside the one that shares most buckets with others."""
+    leaders = buckets.groupBy("key").agg(F.max(F.struct("weight", "node", *SKETCH)).alias("leader")).select(
+        "key", "leader.*")
+    return buckets.join(_others(leaders), "key").where(F.col("node") != F.col("other_node"))
 
 
 def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -182,36 +180,18 @@ def _verify(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) ->
 def _similar_pairs(buckets: DataFrame, texts: DataFrame, size: int, threshold: float,
                    tolerance: float) -> tuple[DataFrame, DataFrame]:
     """Similar pairs that connect all groups, and the groups."""
-    stays, matches = _compared(threshold, tolerance)
-    links = _verify(_with_one_each(buckets, buckets).where(F.col("node") != F.col("other_node")).where(stays),
-                    texts, size, threshold)
+    promising = _promising(threshold, tolerance)
+    links = _verify(_with_one_each(buckets).where(promising), texts, size, threshold)
     groups = connected_groups(links)
     members = _unsettled(buckets, groups)
-    second = _with_one_each(members, members.where(F.col("group") != F.col("main")))
-    found = _verify(second.where(F.col("group") != F.col("other_group")).where(stays), texts, size, threshold)
-    if not found.isEmpty():
-        links = links.unionAll(found)
-        groups = connected_groups(links)
-        members = _unsettled(buckets, groups)
     between = members.where(F.col("group") != F.col("main")).join(_others(members), "key").where(
         (F.col("group") != F.col("other_group"))
         & ((F.col("other_group") == F.col("main")) | (F.col("node") < F.col("other_node"))))
-    pairs = materialize(between.where(stays).select("node", "other_node", matches.alias("matches")).distinct())
-    likeliest, most = Window.partitionBy("node").orderBy(F.desc("matches"), "other_node"), FIRST_VERIFIED
-    while not pairs.isEmpty():
-        ranked = pairs.withColumn("rank", F.row_number().over(likeliest))
-        found = _verify(ranked.where(F.col("rank") <= most), texts, size, threshold)
-        pairs = ranked.where(F.col("rank") > most).drop("rank")
-        if not found.isEmpty():
-            links = links.unionAll(found)
-            groups = connected_groups(links)
-            for end in ("node", "other_node"):
-                pairs = pairs.join(groups.select(F.col("item").alias(end), F.col("group").alias(f"{end}_group")),
-                                   end, "left")
-            pairs = pairs.where(F.coalesce("node_group", "node") != F.coalesce("other_node_group", "other_node")
-                                ).select("node", "other_node", "matches")
-        pairs, most = materialize(pairs), most * MORE_VERIFIED
-    return links, groups
+    found = _verify(between.where(promising), texts, size, threshold)
+    if found.isEmpty():
+        return links, groups
+    joined = materialize(found.unionAll(groups.where("item <> group")))
+    return links.unionAll(found), connected_groups(joined)
 
 
 def link_similar(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS,

@@ -2,7 +2,7 @@ import random
 
 from ledgerlens.llm.components import connected_groups
 from ledgerlens.llm.contamination import words_of
-from ledgerlens.llm.jaccard_join import keep_one_each, least_matches, link_similar
+from ledgerlens.llm.jaccard_join import VALUES, keep_one_each, least_matches, link_similar
 from tests.llm.frames import documents, prose, rows
 
 
@@ -70,9 +70,9 @@ def test_pruning_keeps_pairs_at_the_threshold():
     least, chance = least_matches(0.8, 1e-4), random.Random(0)
     lost = 0
     for _ in range(5000):
-        hits = [chance.random() < 0.85 for _ in range(128)]
+        hits = [chance.random() < 0.85 for _ in range(VALUES)]
         lost += any(sum(hits[:32 * (k + 1)]) < m for k, m in enumerate(least))
-    assert lost < 25 and least[-1] > 80
+    assert lost < 25 and least[-1] > 0.75 * VALUES
 
 
 def test_groups_of_chains_stars_and_rings(spark):
