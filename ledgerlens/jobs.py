@@ -563,15 +563,19 @@ def consolidated_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- merges and streams
 
-def ledger_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_upsert_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge the postings, delivered one modified-year at a time, into a table keyed by
-    entry_id; return the merged table."""
+    entry_id; return the merged table.
+
+    With ``root``, the table is kept there, and a later run goes on after the last year merged.
+    """
     t = _tables(spark, folder)
-    store = VersionStore(spark, _scratch(spark, "ledger_upsert_merge"))
-    gl = t.gl.withColumn("_delivery", F.year("modified"))
-    deliveries = sorted(r["_delivery"] for r in gl.select("_delivery").distinct().collect())
-    for d in deliveries:
-        store.upsert(gl.where(F.col("_delivery") == d).drop("_delivery"), d)
+    store = VersionStore(spark, root or _scratch(spark, "ledger_upsert_merge"))
+    first, last = t.gl.agg(F.year(F.min("modified")), F.year(F.max("modified"))).first()
+    for year in range(first, last + 1) if first else []:
+        # A range of modified reaches the scan; a year computed from it wouldn't.
+        store.upsert(t.gl.where((F.col("modified") >= F.lit(f"{year}-01-01").cast("timestamp_ntz"))
+                                & (F.col("modified") < F.lit(f"{year + 1}-01-01").cast("timestamp_ntz"))), year)
     return store.read().select(*ledger.GL_COLUMNS)
 
 
@@ -587,7 +591,7 @@ def stream_ledger_ingest(spark: SparkSession, folder: str) -> DataFrame:
     sink = ledger_stream.CleanLedgerSink(t, root)
     ledger_stream.run_stream(spark, _posting_files(folder), sink,
                              f"{root}/_checkpoint")
-    return spark.read.parquet(sink.clean_path).select(*ledger.CLEAN_COLUMNS)
+    return sink.read_clean(spark)
 
 
 def stream_account_balances(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,9 @@
 """Streams of ledger postings: keeping the clean ledger and yearly account totals current.
 
-Both run ``foreachBatch`` over a checkpointed file stream of postings. A
-micro-batch upserts the current-version store by entry_id; the clean table and the
-quarantine are rewritten for exactly the buckets the batch touched. Account totals
-are kept as one delta folder per batch (new versions minus the versions they
-replace, cancellations retracting their lines), written before the store changes;
-each committed batch then has its own version of the totals, the previous version
-plus its delta. A replayed batch finds its delta already written and its commit
-marker, so nothing is counted twice.
+Both run ``foreachBatch`` over a checkpointed file stream of postings. A micro-batch is one delivery
+to a ``VersionStore``: the buckets it touches get new content in the store and in the tables derived
+from it, and all of that is published in one step. A batch that was stopped midway is applied again
+from the state before it; a replayed one is recognised by its number.
 """
 
 from __future__ import annotations
@@ -19,18 +15,22 @@ from ledgerlens.operators.calendar import containing_year
 from ledgerlens.sources.ledger import CLEAN_COLUMNS, _with_reason
 from ledgerlens.sources.schemas import GL_POSTINGS
 from ledgerlens.sources.tables import Tables
-from ledgerlens.streaming.store import VersionStore, exists
+from ledgerlens.streaming.store import POSTING_TYPES, VersionStore
 
+FILES_PER_BATCH = 256
 
-def posting_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+_TYPES = POSTING_TYPES | {"net": "decimal(19,2)", "reason": "string"}
+_QUARANTINE_COLUMNS = ["entry_id", "company", "account", "reason"]
+_TOTAL_TYPES = {"company": "string", "account": "string", "fiscal_year": "string",
+                **dict.fromkeys(["debit_total", "credit_total", "net"], MONEY.simpleString()), "lines": "bigint"}
+
+
+def posting_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Postings as a stream read with the declared schema.
 
     ``path`` is a folder of delivered posting files or a glob matching them.
     """
-    reader = spark.readStream.schema(GL_POSTINGS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(GL_POSTINGS).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _clean_and_quarantine(rows: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
@@ -40,123 +40,100 @@ def _clean_and_quarantine(rows: DataFrame, tables: Tables) -> tuple[DataFrame, D
              .withColumn("debit", amount("debit")).withColumn("credit", amount("credit"))
              .withColumn("net", (F.col("debit") - F.col("credit")).cast("decimal(19,2)"))
              .select(*CLEAN_COLUMNS, "bucket"))
-    quarantined = checked.where(F.col("reason").isNotNull()).select(
-        "entry_id", "company", "account", "reason", "bucket")
+    quarantined = checked.where(F.col("reason").isNotNull()).select(*_QUARANTINE_COLUMNS, "bucket")
     return clean, quarantined
 
 
 class CleanLedgerSink:
-    """foreachBatch handler keeping ``root``/clean and ``root``/quarantine current."""
+    """foreachBatch handler keeping a clean ledger and its quarantine current under ``root``."""
 
-    def __init__(self, tables: Tables, root: str, buckets: int = 16,
-                 bucket_width: int | None = 1 << 20):
+    def __init__(self, tables: Tables, root: str, buckets: int = 1024, bucket_width: int | None = 1 << 20):
         self.tables = tables
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.bucket_width = bucket_width
-        self.clean_path = f"{self.root}/clean"
-        self.quarantine_path = f"{self.root}/quarantine"
+        self.place = (root, buckets, bucket_width)
+
+    def store(self, spark: SparkSession) -> VersionStore:
+        return VersionStore(spark, *self.place, derived={
+            "clean": {c: _TYPES[c] for c in CLEAN_COLUMNS},
+            "quarantine": {c: _TYPES[c] for c in _QUARANTINE_COLUMNS}})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = VersionStore(batch.sparkSession, f"{self.root}/store", self.buckets,
-                             self.bucket_width)
-        if batch_id in store.committed():
+        store = self.store(batch.sparkSession)
+        version = store.start(batch_id)
+        if version is None:
             return
-        merged, _ = store.merge(batch)
+        merged, _ = store.merge(batch, version)
         clean, quarantined = _clean_and_quarantine(merged, self.tables)
-        store.write(merged)
-        store.write(clean, self.clean_path)
-        store.write(quarantined, self.quarantine_path)
-        store.mark(batch_id)
+        store.write(clean, "clean", version)
+        store.write(quarantined, "quarantine", version)
+        store.publish(version)
+
+    def read_clean(self, spark: SparkSession) -> DataFrame:
+        """The clean ledger after the last batch. Reports run on it as ``tables.with_(clean=...)``."""
+        return self.store(spark).read("clean").select(*CLEAN_COLUMNS)
 
+    def read_quarantine(self, spark: SparkSession) -> DataFrame:
+        return self.store(spark).read("quarantine").select(*_QUARANTINE_COLUMNS)
 
-def _contributions(rows: DataFrame, tables: Tables, years: DataFrame, sign: int) -> DataFrame:
-    """Signed (company, account, fiscal_year) contributions of clean rows."""
-    clean, _ = _clean_and_quarantine(rows, tables)
-    located = containing_year(clean.select("company", "account", "posting_date", "debit",
-                                           "credit"), years)
-    return (located.where(F.col("fiscal_year").isNotNull())
-            .select("company", "account", "fiscal_year",
-                    (F.col("debit") * sign).alias("debit"), (F.col("credit") * sign).alias("credit"),
-                    F.lit(sign).alias("lines")))
+
+def _sums(rows: DataFrame, sign: int) -> DataFrame:
+    """What stored lines have counted for, added or taken out."""
+    return rows.where("counted IS NOT NULL").select(
+        "company", "account", "counted.fiscal_year", (F.col("counted.debit") * sign).alias("debit"),
+        (F.col("counted.credit") * sign).alias("credit"), F.lit(sign).cast("bigint").alias("lines"))
 
 
 class AccountBalanceSink:
-    """foreachBatch handler keeping yearly debit, credit and net per account current."""
+    """foreachBatch handler keeping yearly debit, credit and net per account current.
+
+    Each stored line carries what it counted for when it arrived. A later version takes out exactly
+    that, even if the chart of accounts has changed in between.
+    """
 
-    def __init__(self, tables: Tables, root: str, buckets: int = 16,
-                 bucket_width: int | None = 1 << 20):
+    def __init__(self, tables: Tables, root: str, buckets: int = 1024, bucket_width: int | None = 1 << 20):
         self.tables = tables
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.bucket_width = bucket_width
-        self.years = tables.years()
-        self.results_path = f"{self.root}/balances"
+        self.place = (root, buckets, bucket_width)
+
+    def store(self, spark: SparkSession) -> VersionStore:
+        return VersionStore(spark, *self.place, derived={"balances": _TOTAL_TYPES}, extra={
+            "counted": "struct<fiscal_year: string, debit: decimal(18,2), credit: decimal(18,2)>"})
 
-    def delta_path(self, batch_id: int) -> str:
-        return f"{self.root}/deltas/batch={batch_id}"
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        """Postings with what each counts for: null if cancelled, invalid or in no fiscal year."""
+        checked = containing_year(_with_reason(rows, self.tables), self.tables.years())
+        counts = ~F.col("is_cancelled") & F.col("reason").isNull() & F.col("fiscal_year").isNotNull()
+        return checked.withColumn("counted", F.when(counts, F.struct(
+            "fiscal_year", amount("debit").cast("decimal(18,2)").alias("debit"),
+            amount("credit").cast("decimal(18,2)").alias("credit")))).select(*rows.columns, "counted")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store = VersionStore(spark, f"{self.root}/store", self.buckets, self.bucket_width)
-        if batch_id in store.committed():
+        store = self.store(batch.sparkSession)
+        version = store.start(batch_id)
+        if version is None:
             return
-        new, touched = store.prepare(batch)
-        delta_path = self.delta_path(batch_id)
-        if not exists(spark, delta_path):
-            old = store.previous(new, touched)
-            added = new
-            if old is not None:
-                old = old.join(new.select("entry_id"), "entry_id", "left_semi")
-                stale = old.alias("o").join(new.alias("n"), "entry_id").where(
-                    F.col("n.modified") < F.col("o.modified")).select("entry_id")
-                added = new.join(stale, "entry_id", "left_anti")
-                replaced = old.join(added.select("entry_id"), "entry_id", "left_semi")
-            parts = _contributions(added, self.tables, self.years, 1)
-            if old is not None:
-                parts = parts.unionByName(_contributions(replaced, self.tables, self.years, -1))
-            delta = parts.groupBy("company", "account", "fiscal_year").agg(
-                F.sum("debit").cast(MONEY).alias("debit"),
-                F.sum("credit").cast(MONEY).alias("credit"),
-                F.sum("lines").cast("bigint").alias("lines"))
-            delta.write.mode("overwrite").parquet(delta_path)
-        store.write(store.merge_prepared(new, touched))
-        # Totals after this batch: the totals after the last committed batch plus this
-        # batch's delta. That earlier version is never overwritten, so a replay of
-        # this batch recomputes the same version, and the work per batch stays the
-        # size of the totals, however long the stream has run.
-        earlier = [b for b in store.committed() if b < batch_id]
-        parts = spark.read.parquet(delta_path)
-        if earlier:
-            prev = spark.read.parquet(self.version_path(max(earlier))).select(
-                "company", "account", "fiscal_year", F.col("debit_total").alias("debit"),
-                F.col("credit_total").alias("credit"), "lines")
-            parts = parts.unionByName(prev)
-        results = (parts.groupBy("company", "account", "fiscal_year")
-                   .agg(F.sum("debit").cast(MONEY).alias("debit_total"),
-                        F.sum("credit").cast(MONEY).alias("credit_total"),
-                        F.sum("lines").cast("bigint").alias("lines"))
-                   .where(F.col("lines") > 0)
-                   .select("company", "account", "fiscal_year", "debit_total", "credit_total",
-                           (F.col("debit_total") - F.col("credit_total")).cast(MONEY).alias("net"),
-                           "lines"))
-        results.write.mode("overwrite").parquet(self.version_path(batch_id))
-        store.mark(batch_id)
-
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.results_path}/version={batch_id}"
+        merged, before = store.merge(self._counted(batch), version)
+        totals = self.read_results(batch.sparkSession).select(
+            "company", "account", "fiscal_year", F.col("debit_total").alias("debit"),
+            F.col("credit_total").alias("credit"), "lines")
+        totals = (totals.unionByName(_sums(merged, 1)).unionByName(_sums(before, -1))
+                  .groupBy("company", "account", "fiscal_year")
+                  .agg(F.sum("debit").cast(MONEY).alias("debit_total"),
+                       F.sum("credit").cast(MONEY).alias("credit_total"), F.sum("lines").alias("lines"))
+                  .where("lines > 0"))
+        net = (F.col("debit_total") - F.col("credit_total")).cast(MONEY)
+        # The totals are small and written whole, as one bucket.
+        store.write(totals.withColumn("net", net).withColumn("bucket", F.lit(0)), "balances", version)
+        store.publish(version)
 
     def read_results(self, spark: SparkSession) -> DataFrame:
-        """The totals after the last committed batch."""
-        store = VersionStore(spark, f"{self.root}/store", self.buckets, self.bucket_width)
-        done = store.committed()
-        if not done:
-            raise ValueError("no batch has been committed yet")
-        return spark.read.parquet(self.version_path(max(done)))
+        """The totals after the last batch; empty before the first."""
+        store = self.store(spark)
+        newest = store.newest()
+        found = store.read("balances") if newest is None else store.written("balances", newest)
+        return found.select(*_TOTAL_TYPES)
 
 
 def run_stream(spark: SparkSession, source: str, sink, checkpoint: str,
-               files_per_batch: int | None = None) -> None:
+               files_per_batch: int = FILES_PER_BATCH) -> None:
     """Run the stream over everything available now, then stop."""
     query = (posting_stream(spark, source, files_per_batch).writeStream
              .foreachBatch(sink).option("checkpointLocation", checkpoint)

@@ -1,33 +1,31 @@
 """A persistent table of current ledger versions, keyed by entry_id.
 
-Rows live in Parquet partitioned by ``bucket``: by default a range of entry ids
-(``entry_id div bucket_width``). Ids are handed out in arrival order, so a delivery
-of new lines touches only the newest buckets, and the versions that cancel or
-replace older lines touch the few buckets those lines live in; the store is never
-rewritten whole. With ``bucket_width=None`` the bucket is ``pmod(xxhash64(entry_id),
-buckets)`` instead, for ids that carry no order. An upsert rewrites only the buckets
-its rows fall into: it reads those buckets,
-keeps the latest version of each entry_id (new rows win ties), cuts the lineage
-with ``checkpoint()`` into the session's shared checkpoint folder, and overwrites
-just those partitions. Replaying a delivery changes nothing, and commit markers
-record which deliveries are done so a restart resumes after the last one.
+Rows live in buckets: by default a range of entry ids (``entry_id div bucket_width``). Ids are
+handed out in arrival order, so a delivery of new lines touches only the newest buckets, and the
+versions that cancel or replace older lines touch the few buckets those lines live in. With
+``bucket_width=None`` the bucket is a hash of the id, for ids that carry no order.
+
+Nothing stored is ever overwritten. A delivery writes the new content of the buckets it touches to
+folders of its own, in the store's table and in any table derived from it. Then one small table is
+written that names, for every bucket, the version that holds it. Spark marks that table complete in
+one step, which publishes the delivery in all tables at once: a stop at any earlier point leaves the
+previous version as it was, and the delivery can simply be applied again. A bucket that a derived
+table no longer has rows for is empty in the new version. Superseded folders stay on disk until
+whoever runs the store removes them.
+
+Deliveries are numbered in rising order; one numbered no higher than the last published is a replay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.errors import AnalysisException
+import uuid
 
-from ledgerlens.session import checkpoint_dir
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledgerlens.functions.bounded import materialize
+from ledgerlens.sources.schemas import GL_POSTINGS
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a committed Parquet table exists at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+POSTING_TYPES = {f.name: f.dataType.simpleString() for f in GL_POSTINGS}
 
 
 def latest(rows: DataFrame, key: str = "entry_id", order: str = "modified",
@@ -39,82 +37,89 @@ def latest(rows: DataFrame, key: str = "entry_id", order: str = "modified",
             .select(key, *[F.col("_v")[c].alias(c) for c in cols]))
 
 
+def _number(version: str) -> int:
+    return int(version.split("-")[0])
+
+
 class VersionStore:
-    """Current versions of ledger lines under ``root``."""
+    """Current versions of ledger lines under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16,
-                 bucket_width: int | None = 1 << 20):
+    ``derived`` names further tables kept by bucket, each with the types of its columns; ``extra``
+    has those of columns stored beside the postings' own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 1024,
+                 bucket_width: int | None = 1 << 20, derived: dict[str, dict[str, str]] | None = None,
+                 extra: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.bucket_width = bucket_width
-        self.table = f"{self.root}/current"
-        self.commit_log = f"{self.root}/_commits"
-
-    # -- bookkeeping
-    def committed(self) -> set[int]:
-        if not exists(self.spark, self.commit_log):
-            return set()
-        return {r["delivery"] for r in self.spark.read.parquet(self.commit_log).collect()}
+        self.types = {"current": POSTING_TYPES | (extra or {}), **(derived or {})}
+
+    def newest(self) -> str | None:
+        """The name of the last published version."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions/*/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return max((f.getPath().getParent().getName() for f in found or []), key=_number, default=None)
+
+    def start(self, delivery: int) -> str | None:
+        """A name for the version that this delivery will make, or None for a replay."""
+        newest = self.newest()
+        if newest is not None and int(delivery) <= _number(newest):
+            return None
+        return f"{int(delivery)}-{uuid.uuid4().hex}"
 
-    def mark(self, delivery: int) -> None:
-        (self.spark.createDataFrame([(int(delivery),)], "delivery long")
-         .write.mode("append").parquet(self.commit_log))
+    def _schema(self, name: str) -> str:
+        return ", ".join(f"{c} {t}" for c, t in (self.types[name] | {"bucket": "long"}).items())
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.table)
+    def _places(self, version: str) -> DataFrame:
+        return self.spark.read.schema("bucket long, version string").parquet(f"{self.root}/versions/{version}")
 
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        if self.bucket_width:
-            bucket = F.floor(F.col("entry_id") / F.lit(self.bucket_width)).cast("long")
-        else:
-            bucket = F.pmod(F.xxhash64("entry_id"), F.lit(self.buckets)).cast("long")
-        return rows.withColumn("bucket", bucket)
+    def read(self, name: str = "current") -> DataFrame:
+        """A table as last published, with its ``bucket``."""
+        newest = self.newest()
+        if newest is None:
+            return self.spark.createDataFrame([], self._schema(name))
+        rows = self.spark.read.schema(f"{self._schema(name)}, version string").parquet(f"{self.root}/{name}")
+        return rows.join(self._places(newest), ["version", "bucket"], "left_semi").select(*self.types[name], "bucket")
 
-    # -- the upsert
-    def previous(self, new: DataFrame, touched: list[int]) -> DataFrame | None:
-        """Stored rows of the touched buckets, or None for an empty store."""
-        if not exists(self.spark, self.table):
-            return None
-        return self.read().where(F.col("bucket").isin(touched))
+    def written(self, name: str, version: str) -> DataFrame:
+        """What one version wrote to a table."""
+        return self.spark.read.schema(self._schema(name)).parquet(f"{self.root}/{name}/version={version}")
 
-    def prepare(self, delivery: DataFrame) -> tuple[DataFrame, list[int]]:
-        """The delivery's latest version per entry_id, materialised, and its buckets.
+    def write(self, rows: DataFrame, name: str, version: str) -> None:
+        """Add a version's rows to a table; nobody reads them before ``publish``.
 
-        The bucket list holds one value per touched bucket (a few per delivery), not
-        one per row.
+        Adaptive rebalancing writes about one file per bucket and splits an oversized one.
         """
-        checkpoint_dir(self.spark)
-        new = self.with_bucket(latest(delivery)).checkpoint(eager=True)
-        touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
-        return new, touched
-
-    def merge_prepared(self, new: DataFrame, touched: list[int]) -> DataFrame:
-        """The new content of the touched buckets, materialised."""
-        old = self.previous(new, touched)
-        if old is None:
-            return new
-        both = (old.withColumn("_new", F.lit(0))
-                .unionByName(new.select(*old.columns).withColumn("_new", F.lit(1))))
-        # Cut the lineage to the stored files before overwriting them.
-        return latest(both, tie="_new").drop("_new").checkpoint(eager=True)
-
-    def merge(self, delivery: DataFrame) -> tuple[DataFrame, list[int]]:
-        new, touched = self.prepare(delivery)
-        return self.merge_prepared(new, touched), touched
-
-    def write(self, merged: DataFrame, path: str | None = None) -> None:
-        """Overwrite exactly the buckets present in ``merged``; adaptive rebalancing writes
-        about one file per bucket and splits an oversized one."""
-        (merged.hint("rebalance", "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path or self.table))
-
-    def upsert(self, delivery: DataFrame, delivery_id: int) -> DataFrame | None:
-        """Apply one delivery; returns the merged touched buckets (None when skipped)."""
-        if delivery_id in self.committed():
-            return None
-        merged, _ = self.merge(delivery)
-        self.write(merged)
-        self.mark(delivery_id)
-        return merged
+        (rows.select(*self.types[name], "bucket").hint("rebalance", "bucket")
+         .write.partitionBy("bucket").parquet(f"{self.root}/{name}/version={version}"))
+
+    def merge(self, delivery: DataFrame, version: str) -> tuple[DataFrame, DataFrame]:
+        """Write the new content of the touched buckets. Returns it and their content before."""
+        if self.bucket_width:
+            bucket = F.floor(F.col("entry_id") / F.lit(self.bucket_width))
+        else:
+            bucket = F.pmod(F.xxhash64("entry_id"), F.lit(self.buckets))
+        new = materialize(latest(delivery).withColumn("bucket", F.coalesce(bucket.cast("long"), F.lit(-1))))
+        old = self.read().join(new.select("bucket").distinct(), "bucket", "left_semi")
+        both = old.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+        self.write(latest(both, tie="_new"), "current", version)
+        return self.written("current", version), old
+
+    def publish(self, version: str) -> None:
+        """Make a version's buckets the current ones, in all tables at once."""
+        newest = self.newest()
+        touched = self.written("current", version).select("bucket").distinct()
+        places = touched.withColumn("version", F.lit(version))
+        if newest is not None:
+            places = places.unionByName(self._places(newest).join(touched, "bucket", "left_anti"))
+        places.write.parquet(f"{self.root}/versions/{version}")
+
+    def upsert(self, delivery: DataFrame, number: int) -> None:
+        """Apply one delivery; a replay changes nothing."""
+        version = self.start(number)
+        if version is not None:
+            self.merge(delivery, version)
+            self.publish(version)

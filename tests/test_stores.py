@@ -1,22 +1,26 @@
 """Upserts, streams and exports: laws that hold for any batching, replay or restart."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators import audits
 from ledgerlens.sources import export, ledger
 from ledgerlens.sources.ledger_sql import LEDGER_INGEST_SQL
+from ledgerlens.sources.schemas import GL_POSTINGS
 from ledgerlens.sources.tables import read_tables
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.streaming import ledger_stream
 from ledgerlens.streaming.ledger_stream_sql import (LEDGER_UPSERT_MERGE_SQL,
                                                     STREAM_ACCOUNT_BALANCES_SQL)
 from ledgerlens.streaming.store import VersionStore
+from tests.builders import account, calendar_years, company, frame, posting, tables
 from tests.compare import assert_same, rows_of
 
 
@@ -74,10 +78,9 @@ def test_stream_ingest_survives_restart(spark, sf_small):
     ledger_stream.run_stream(spark, source, sink, root + "/_checkpoint", files_per_batch=1)
     _feed(files[2:], source)
     ledger_stream.run_stream(spark, source, sink, root + "/_checkpoint", files_per_batch=1)
-    clean = spark.read.parquet(sink.clean_path).select(*ledger.CLEAN_COLUMNS)
+    clean = sink.read_clean(spark)
     assert_same(clean, sf_small, LEDGER_INGEST_SQL)
-    quarantined = spark.read.parquet(sink.quarantine_path).select("entry_id")
-    assert quarantined.count() == ledger.quarantine(t).count()
+    assert sink.read_quarantine(spark).count() == ledger.quarantine(t).count()
 
 
 def test_stream_balances_no_double_count(spark, sf_small):
@@ -143,3 +146,64 @@ def test_rerun_writes_the_same_ingest(spark, sf_small):
     ledger.ingest(t, root + "/clean", root + "/quarantine")
     assert rows_of(ledger.read_clean(spark, root + "/clean")) == first
     assert sum(first.values()) == ledger.clean_lines(t).count()
+
+
+def _later(line, **changes):
+    """The next version of a line."""
+    return line | {"modified": line["modified"] + dt.timedelta(days=1)} | changes
+
+
+def _one_company(spark, chart):
+    return tables(spark, [], chart, [company("0100")], calendar_years("0100", 2024, 2024))
+
+
+CHART = [account("0100", "1 Assets", None, "Asset", True), account("0100", "11 Cash", "1 Assets", "Asset", False)]
+
+
+def test_cancelled_and_corrected_lines_move_between_tables(spark):
+    """Each line has a bucket of its own, so cancelling or correcting it empties one."""
+    cancelled = posting("0100", "11 Cash", "2024-03-01", debit=5, entry_id=1)
+    corrected = posting("0100", "19 Unknown", "2024-03-01", debit=7, entry_id=2)
+    sink = ledger_stream.CleanLedgerSink(_one_company(spark, CHART), _root(spark, "emptied"), bucket_width=1)
+    sink(frame(spark, GL_POSTINGS, [cancelled, corrected]), 0)
+    assert [r.entry_id for r in sink.read_clean(spark).collect()] == [1]
+    assert [tuple(r) for r in sink.read_quarantine(spark).collect()] == [(2, "0100", "19 Unknown", "unknown_account")]
+    sink(frame(spark, GL_POSTINGS, [_later(cancelled, is_cancelled=True), _later(corrected, account="11 Cash")]), 1)
+    assert [(r.entry_id, r.company) for r in sink.read_clean(spark).collect()] == [(2, "0100")]
+    assert sink.read_quarantine(spark).count() == 0
+
+
+def test_a_stop_before_publishing_loses_nothing(spark, monkeypatch):
+    line, other = (posting("0100", "11 Cash", "2024-03-01", debit=d, entry_id=d) for d in (5, 6))
+    store = VersionStore(spark, _root(spark, "stopped"))
+    store.upsert(frame(spark, GL_POSTINGS, [line]), 0)
+    second = frame(spark, GL_POSTINGS, [_later(line, remarks="new"), other])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        def stop(version):
+            raise RuntimeError("stopped")
+        patch.setattr(store, "publish", stop)
+        store.upsert(second, 1)
+    assert [(r.entry_id, r.remarks) for r in store.read().collect()] == [(5, None)]
+    store.upsert(second, 1)
+    assert sorted((r.entry_id, r.remarks or "") for r in store.read().collect()) == [(5, "new"), (6, "")]
+
+
+def test_totals_take_out_what_a_line_counted_for(spark):
+    """The account is gone from the chart when its line is cancelled."""
+    first, second = (posting("0100", "11 Cash", "2024-03-01", debit=d, entry_id=d) for d in (5, 6))
+    root = _root(spark, "retracted")
+    before = ledger_stream.AccountBalanceSink(_one_company(spark, CHART), root)
+    before(frame(spark, GL_POSTINGS, [first, second]), 0)
+    assert [(r.account, r.fiscal_year, r.net, r.lines) for r in before.read_results(spark).collect()] == [
+        ("11 Cash", "2024", 11, 2)]
+    after = ledger_stream.AccountBalanceSink(_one_company(spark, CHART[:1]), root)
+    after(frame(spark, GL_POSTINGS, [_later(first, is_cancelled=True)]), 1)
+    assert [(r.net, r.lines) for r in after.read_results(spark).collect()] == [(6, 1)]
+
+
+def test_merge_goes_on_at_a_given_place(spark, sf_small):
+    root = _root(spark, "kept")
+    merged = rows_of(jobs.ledger_upsert_merge(spark, sf_small, root))
+    newest = VersionStore(spark, root).newest()
+    assert rows_of(jobs.ledger_upsert_merge(spark, sf_small, root)) == merged
+    assert VersionStore(spark, root).newest() == newest
