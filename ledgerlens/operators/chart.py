@@ -8,9 +8,10 @@ with companies and accounts, never with the ledger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.functions.tags import is_allowed_tag, is_tag
+from ledgerlens.session import recursive_sql
 
 BALANCE_SHEET_ROOTS = ("Asset", "Liability", "Equity")
 PROFIT_AND_LOSS_ROOTS = ("Income", "Expense")
@@ -28,10 +29,6 @@ SELECT company, account, root_account, root_type, depth, path FROM tree
 """
 
 
-def _spark(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def account_nodes(chart: DataFrame) -> DataFrame:
     """Every account reachable from a root, with its root's type, depth and path.
 
@@ -39,7 +36,7 @@ def account_nodes(chart: DataFrame) -> DataFrame:
     own_root_type, root_type (the root's), root_account, depth, path (root first).
     """
     links = chart.select("company", "account", "parent_account", "root_type")
-    tree = _spark(chart).sql(_DOWN, chart=links)
+    tree = recursive_sql(chart.sparkSession, _DOWN, chart=links)
     attrs = chart.select("company", "account", "account_name", "parent_account", "is_group",
                          "schedule", F.col("root_type").alias("own_root_type"))
     return tree.join(attrs, ["company", "account"])
@@ -50,7 +47,7 @@ def account_tree(chart: DataFrame) -> DataFrame:
 
     Columns: company, ancestor, descendant, distance, depth.
     """
-    tree = _spark(chart).sql(_DOWN, chart=chart.select(
+    tree = recursive_sql(chart.sparkSession, _DOWN, chart=chart.select(
         "company", "account", "parent_account", "root_type"))
     return tree.select(
         "company", F.col("account").alias("descendant"), "depth",
@@ -121,7 +118,7 @@ def chart_validation(chart: DataFrame) -> DataFrame:
     stuck = (with_parent.join(nodes.select("company", "account"), ["company", "account"],
                               "left_anti")
              .select("company", "account", has_missing_parent.alias("_missing")))
-    walk = _spark(chart).sql(_UP, stuck=stuck.select("company", "account"),
+    walk = recursive_sql(chart.sparkSession, _UP, stuck=stuck.select("company", "account"),
                              chart=c.select("company", "account", "parent_account"))
     # An account is on a cycle when walking up from it comes back to it.
     back = walk.join(c.select("company", F.col("account").alias("cur"),

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerlens.session import recursive_sql
+
 _UP = """
 WITH RECURSIVE up (company, ancestor_company, distance, path) AS (
   SELECT company, company, 0, array(company) FROM {companies}
@@ -23,4 +25,4 @@ def company_tree(companies: DataFrame) -> DataFrame:
     Columns: ancestor_company, company, distance.
     """
     links = companies.select("company", "parent_company").dropDuplicates(["company"])
-    return companies.sparkSession.sql(_UP, companies=links)
+    return recursive_sql(companies.sparkSession, _UP, companies=links)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,3 +39,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def recursive_sql(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """A recursive query over the given frames, as deep and as large as the data makes it.
+
+    Spark stops recursion at 100 levels and a million rows by default. Both limits are lifted for
+    the session, as they are read only when the query runs; ``query`` must end by itself.
+    """
+    for limit in ("spark.sql.cteRecursionLevelLimit", "spark.sql.cteRecursionRowLimit"):
+        spark.conf.set(limit, "-1")
+    return spark.sql(query, **frames)

@@ -3,12 +3,15 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import currency, filters
 from ledgerlens.operators.balances import compute_balances
+from ledgerlens.operators.chart import account_nodes
 from ledgerlens.plans import statement as st
+from ledgerlens.sources.schemas import CHART_ACCOUNTS
 from ledgerlens.spec import ReportRequest
-from tests.builders import account, calendar_years, company, posting, tables
+from tests.builders import account, calendar_years, company, frame, posting, tables
 
 CO = "Edge Case Co."
 NO_ASSETS = "No Assets Co."
@@ -63,3 +66,12 @@ def test_missing_rate_is_an_error(spark):
     rates = currency.company_rates(t.companies, t.rates, "USD", ends)
     with pytest.raises(ValueError):
         currency.require_rates(rates)
+
+
+def test_trees_beyond_the_limits_of_recursion(spark):
+    """A chain of 9 accounts under limits of 4 levels and 4 rows."""
+    chain = [account("Deep", f"{k} A", f"{k - 1} A" if k else None, "Asset", k < 8) for k in range(9)]
+    for limit in ("Level", "Row"):
+        spark.conf.set(f"spark.sql.cteRecursion{limit}Limit", "4")
+    nodes = account_nodes(frame(spark, CHART_ACCOUNTS, chain))
+    assert nodes.agg(F.max("depth"), F.count("*")).first() == (8, 9)
