@@ -5,10 +5,13 @@ values of one of ``KEYS`` small selections share a bucket. Pairs from buckets ar
 bits of each value, block by block: a pair is dropped once its chance of reaching the threshold,
 given the matches so far, is below a tolerance. The pairs left are verified exactly on their n-grams.
 
-Large groups are never expanded into all their pairs. First every member of a bucket is compared with
-one of its members only, and what belongs together by then needs no further comparison. After that
+Groups are found without expanding them into all their pairs. First every member of a bucket is compared
+with one of its members only, and what belongs together by then needs no further comparison. After that
 each text outside its bucket's largest group is compared with all members of other groups, and no
 promising pair found so is left unverified.
+
+The links of each text are counted afterwards, exactly and within its group. A group is cut into blocks
+of bounded size; each pair of blocks is one piece of work and returns only a sum per text.
 """
 
 from __future__ import annotations
@@ -32,6 +35,9 @@ KEYS, KEY_VALUES = 50, 7
 TOLERANCE = 1e-4
 # A 64-bit number holds two bits of each of 32 values.
 BLOCK = 32
+# Texts and bytes of a group that are compared with as many others in one piece, about.
+COUNTED_TEXTS, COUNTED_BYTES = 1024, 4 << 20
+COUNTED_SHINGLES = 4096
 SKETCH = [f"sketch{k}" for k in range(VALUES // BLOCK)]
 
 _RANDOM = np.random.default_rng(11)
@@ -177,9 +183,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) ->
     return materialize(pairs.mapInArrow(_similar_rows(size, threshold), "a long, b long").distinct())
 
 
-def _similar_pairs(buckets: DataFrame, texts: DataFrame, size: int, threshold: float,
-                   tolerance: float) -> tuple[DataFrame, DataFrame]:
-    """Similar pairs that connect all groups, and the groups."""
+def _similar_groups(buckets: DataFrame, texts: DataFrame, size: int, threshold: float, tolerance: float) -> DataFrame:
+    """The group of every text that is similar to another, directly or through others."""
     promising = _promising(threshold, tolerance)
     links = _verify(_with_one_each(buckets).where(promising), texts, size, threshold)
     groups = connected_groups(links)
@@ -189,26 +194,75 @@ def _similar_pairs(buckets: DataFrame, texts: DataFrame, size: int, threshold: f
         & ((F.col("other_group") == F.col("main")) | (F.col("node") < F.col("other_node"))))
     found = _verify(between.where(promising), texts, size, threshold)
     if found.isEmpty():
-        return links, groups
+        return groups
     joined = materialize(found.unionAll(groups.where("item <> group")))
-    return links.unionAll(found), connected_groups(joined)
+    return connected_groups(joined)
 
 
-def link_similar(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS,
-                 tolerance: float = TOLERANCE) -> DataFrame:
-    """Group documents connected by a Jaccard similarity of at least ``threshold``.
-
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Similarity is that of the sets
-    of ``shingle_words`` consecutive lower-cased words; a shorter text's words count as one n-gram.
-    Returns one row per row given: ``doc_id``, ``class_id`` (the least id of the group),
-    ``text_id`` (the least id among documents with the same words) and ``n_links`` (how many other
-    texts this text was compared with and found similar to).
+def similar_counts(text: np.ndarray, hashes: np.ndarray, left: np.ndarray, right: np.ndarray,
+                   threshold: float) -> np.ndarray:
+    """For each text how many others are similar to it, over the pairs of a ``left`` and a ``right`` one.
 
-    Documents with the same words always share a group. A null text, or one without words, belongs
-    to no group, and neither does a row without an id: ``class_id`` is its own id and ``n_links``
-    0. Repeated rows get equal results. An empty table gives an empty result.
+    ``text`` and ``hashes`` are the distinct n-grams of each text; ``left`` and ``right`` hold indexes
+    of texts, and are either the same or have none in common.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    total = len(left) if left is right else len(left) + len(right)
+    sizes = np.bincount(text, minlength=total)
+    _, column, found = np.unique(hashes, return_inverse=True, return_counts=True)
+    # N-grams of one text only are in no intersection.
+    several = found[column] > 1
+    text, column = text[several], (np.cumsum(found > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COUNTED_SHINGLES):
+        a, b = np.searchsorted(column, [start, start + COUNTED_SHINGLES])
+        present = np.zeros((total, COUNTED_SHINGLES), np.float32)
+        present[text[a:b], column[a:b] - start] = 1
+        shared += present[left] @ present[right].T
+    similar = shared >= threshold * (sizes[left][:, None] + sizes[right] - shared.astype(np.float64)) - 1e-9
+    counts = np.zeros(total, np.int64)
+    if left is right:
+        np.fill_diagonal(similar, False)
+    else:
+        counts[right] = similar.sum(axis=0)
+    counts[left] += similar.sum(axis=1)
+    return counts
+
+
+def _counted(size: int, threshold: float):
+    def count(table: pa.Table) -> pa.Table:
+        # Repeated rows are one text.
+        nodes, first = np.unique(table["node"].to_numpy(), return_index=True)
+        table = table.take(pa.array(first)).combine_chunks()
+        text, hashes = _shingles(table["text"].combine_chunks(), size)
+        pairs = np.unique(np.rec.fromarrays([text, hashes], names="text,hash"))
+        own, low, high = (table[c].to_numpy() for c in ("block", "low", "high"))
+        left = np.flatnonzero(own == low)
+        right = left if low[0] == high[0] else np.flatnonzero(own == high)
+        return pa.table({"node": nodes, "n": similar_counts(pairs.text, pairs.hash, left, right, threshold)})
+    return count
+
+
+def _links(groups: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """How many texts of its group each text is similar to: ``node`` and ``n_links``."""
+    grouped = groups.select(F.col("item").alias("node"), "group")
+    members = texts.join(grouped, "node")
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    blocks = F.ceil(F.greatest(F.col("n") / COUNTED_TEXTS, F.col("bytes") / COUNTED_BYTES)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    pieces = (members.join(sizes.select("group", blocks.alias("blocks")), "group")
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .select("group", "node", "text", "block", other)
+              .select("group", "node", "text", "block", F.least("block", "other").alias("low"),
+                      F.greatest("block", "other").alias("high")))
+    counts = pieces.groupBy("group", "low", "high").applyInArrow(_counted(size, threshold), "node long, n long")
+    return counts.groupBy("node").agg(F.sum("n").alias("n_links"))
+
+
+def _grouped(docs: DataFrame, threshold: float, shingle_words: int,
+             tolerance: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document with the ``node`` of its distinct text, the groups of nodes, and the texts that may be similar."""
     known = docs.where("doc_id IS NOT NULL")
     columns = ["keys", *SKETCH]
     types = ", ".join(["doc_id long, content binary, keys array<long>", *[f"{c} long" for c in SKETCH]])
@@ -225,17 +279,32 @@ def link_similar(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: i
         weights.join(nodes.select("node", *SKETCH), "node"), "node"))
     texts = materialize(known.withColumnRenamed("doc_id", "node").join(
         shared.select("node").distinct().hint("merge"), "node", "left_semi"))
-    links, groups = _similar_pairs(buckets, texts, shingle_words, threshold, tolerance)
+    groups = materialize(_similar_groups(buckets, texts, shingle_words, threshold, tolerance))
     members = docs.mapInArrow(_content_rows, "doc_id long, content binary").join(
         nodes.select("content", "node"), "content", "left")
-    degrees = (links.distinct().select(F.explode(F.array("a", "b")).alias("node"))
-               .groupBy("node").agg(F.count(F.lit(1)).alias("n_links")))
-    linked = groups.select(F.col("item").alias("node"), F.col("group").alias("root")).join(degrees, "node")
-    own = F.when(F.col("doc_id").isNotNull(), F.col("node"))
+    return members.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node")), groups, texts
+
+
+def link_similar(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS,
+                 tolerance: float = TOLERANCE) -> DataFrame:
+    """Group documents connected by a Jaccard similarity of at least ``threshold``.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Similarity is that of the sets
+    of ``shingle_words`` consecutive lower-cased words; a shorter text's words count as one n-gram.
+    Returns one row per row given: ``doc_id``, ``class_id`` (the least id of the group),
+    ``text_id`` (the least id among documents with the same words) and ``n_links`` (how many texts
+    with other words are similar to this one; copies of a text count once).
+
+    Documents with the same words always share a group. A null text, or one without words, belongs
+    to no group, and neither does a row without an id: ``class_id`` is its own id and ``n_links``
+    0. Repeated rows get equal results. An empty table gives an empty result.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    members, groups, texts = _grouped(docs, threshold, shingle_words, tolerance)
+    linked = groups.withColumnRenamed("item", "node").join(_links(groups, texts, shingle_words, threshold), "node")
     return members.join(linked, "node", "left").select(
-        "doc_id", F.coalesce(F.when(own.isNotNull(), F.col("root")), own, "doc_id").alias("class_id"),
-        F.coalesce(own, "doc_id").alias("text_id"),
-        F.when(own.isNotNull(), F.coalesce("n_links", F.lit(0))).otherwise(0).cast("long").alias("n_links"))
+        "doc_id", F.coalesce("group", "node", "doc_id").alias("class_id"), F.coalesce("node", "doc_id").alias("text_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
 def keep_one_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -244,5 +313,8 @@ def keep_one_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Documents without words or without an id stay. Repeated rows of the kept document all stay.
     Columns besides ``doc_id`` and ``text`` may have any name.
     """
-    gone = link_similar(docs, threshold).where("doc_id <> class_id").select("doc_id").distinct()
+    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    members, groups, _ = _grouped(known, threshold, SHINGLE_WORDS, TOLERANCE)
+    gone = members.join(groups.withColumnRenamed("item", "node"), "node", "left").where(
+        F.col("doc_id") != F.coalesce("group", "node")).select("doc_id").distinct()
     return docs.join(gone.withColumnRenamed("doc_id", "_gone"), F.col("doc_id") == F.col("_gone"), "left_anti")

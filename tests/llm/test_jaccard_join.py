@@ -1,5 +1,6 @@
 import random
 
+from ledgerlens.llm import jaccard_join
 from ledgerlens.llm.components import connected_groups
 from ledgerlens.llm.contamination import words_of
 from ledgerlens.llm.jaccard_join import VALUES, keep_one_each, least_matches, link_similar
@@ -54,6 +55,20 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert sum(r.n_links for r in found) < 40 * len(texts)
 
 
+def test_links_are_counted_as_by_comparing_all_pairs(spark, monkeypatch):
+    """Near copies with different texts, in one block and in many, and copies that count once."""
+    base = prose(1, 300)
+    texts = [base] + [edited(base, k, k % 6) for k in range(1, 300)] + [prose(2, 60), edited(prose(2, 60), 1, 1)]
+    sets = [shingles(t) for t in texts]
+    distinct = {t: x for t, x in zip(texts, sets)}
+    want = [(k, sum(len(x & y) >= 0.8 * len(x | y) for t, y in distinct.items() if t != texts[k]))
+            for k, x in enumerate(sets)]
+    assert max(n for _, n in want) > 200
+    assert rows(link_similar(documents(spark, texts)), "doc_id", "n_links") == sorted(want, key=repr)
+    monkeypatch.setattr(jaccard_join, "COUNTED_TEXTS", 50)
+    assert rows(link_similar(documents(spark, texts)), "doc_id", "n_links") == sorted(want, key=repr)
+
+
 def test_keeping_one_each(spark):
     docs = documents(spark, [prose(1, 50), prose(2, 50), prose(1, 50), None, "", edited(prose(2, 50), 1, 1)], extra=True)
     kept = keep_one_each(docs)
