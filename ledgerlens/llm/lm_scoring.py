@@ -1,12 +1,12 @@
 """Score documents by cross-entropy difference between two language models.
 
-One model is counted from trusted texts, the other from the whole corpus. Both predict each symbol
-from the three before it, over one shared vocabulary of 32 symbols, so their losses compare symbol
-by symbol. A document's score is the mean of those differences: the higher, the more it reads like
-the trusted texts and unlike the corpus at large.
+One model is counted from trusted texts, the other from the whole corpus. Both predict each word from
+the one before it, over one shared vocabulary: every word of the corpus. A document's score is the
+mean difference of their losses: the higher, the more it reads like the trusted texts and unlike the
+corpus at large.
 
-Counts come from every document. A model has one entry per run of four symbols, 32 ** 4 at most,
-which bounds what is broadcast whatever the corpus holds.
+Pairs of words are counted from every text and stay in tables that grow with the corpus. Each document
+is joined to them by its own pairs; no model is held in memory.
 """
 
 from __future__ import annotations
@@ -15,91 +15,104 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
-
-from ledgerlens.llm.texts import slices, utf8
-
-ORDER = 4
-SYMBOLS = 32
-PRIOR_WEIGHT = 20.0
-
-_BYTES = np.arange(256)
-# 1 to 26 letters of either case, 27 digits, 28 white space, 29 marks, 30 and 31 bytes of other
-# letters (leading and following). 0 stands before a text begins.
-SYMBOL = np.full(256, 29, np.int64)
-SYMBOL[ord("a"):ord("z") + 1] = SYMBOL[ord("A"):ord("Z") + 1] = np.arange(1, 27)
-SYMBOL[ord("0"):ord("9") + 1] = 27
-SYMBOL[[0x20, *range(0x09, 0x0E)]] = 28
-SYMBOL[0x80:0xC0], SYMBOL[0xC0:] = 31, 30
-
-
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The run of symbols that ends at each byte, as one number; and where each text begins."""
-    data, offsets = utf8(texts)
-    symbols = SYMBOL[data]
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    grams = symbols.copy()
-    for back in range(1, ORDER):
-        before = np.zeros_like(symbols)
-        before[back:] = symbols[:-back] if back < len(symbols) else 0
-        before[place < back] = 0
-        grams += before * SYMBOLS ** back
-    return grams, offsets
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, functions as F
+
+from ledgerlens.functions.bounded import materialize
+from ledgerlens.llm.texts import ALPHANUMERIC, mix, slices, split_words
+
+# Scripts that put no blanks between words: each character is a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text index of each word, the hash of the word before it (0 for a text's first), and its own."""
+    if pc.any(pc.not_equal(pc.binary_length(texts), pc.utf8_length(texts))).as_py():
+        texts = pc.replace_substring_regex(pc.utf8_lower(texts), UNSPACED, r" \1 ")
+    words = split_words(texts, ALPHANUMERIC, lower=True)
+    before = np.r_[np.uint64(0), words.hash[:-1]][:len(words.hash)]
+    return words.text, np.where(words.place == 0, np.uint64(0), before), words.hash
+
+
+def _pair_ids(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
 def _count(docs: DataFrame) -> DataFrame:
-    """How often each run of symbols occurs in all texts."""
+    """How often each pair of words occurs in all texts."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            _, before, word = word_pairs(part.column("text"))
+            pairs, first, n = np.unique(_pair_ids(before, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs.view(np.int64)), pa.array(before[first].view(np.int64)),
+                 pa.array(word[first].view(np.int64)), pa.array(n)], names=["pair", "before", "word", "n"])
+
+    return docs.select("text").mapInArrow(rows, "pair long, before long, word long, n long")
+
+
+def _document_pairs(docs: DataFrame) -> DataFrame:
+    """How often each pair of words occurs in each document."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            counts = np.bincount(_grams(part.column("text"))[0], minlength=SYMBOLS ** ORDER)
-            found = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["gram", "n"])
+            text, before, word = word_pairs(part.column("text"))
+            pairs = _pair_ids(before, word)
+            order = np.lexsort((pairs, text))
+            text, pairs = text[order], pairs[order]
+            first = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (pairs[1:] != pairs[:-1])][:len(text)])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc").take(pa.array(text[first])), pa.array(pairs[first].view(np.int64)),
+                 pa.array(np.diff(np.r_[first, len(text)]))], names=["doc", "pair", "n"])
 
-    return docs.select("text").mapInArrow(rows, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(rows, "doc long, pair long, n long")
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """The log-probability of each run's last symbol after the others.
+def _smoothed(seen: Column, total: Column, kinds: Column, prior: Column) -> Column:
+    """Witten-Bell: the prior weighs as much as there are different words seen in that place."""
+    return F.when(total > 0, (seen + kinds * prior) / (total + kinds)).otherwise(prior)
 
-    Shorter contexts serve as the prior of longer ones, and all symbols are equally likely at first.
-    """
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS ** order).sum(axis=0).reshape(-1, SYMBOLS)
-        prior = np.tile(chance.reshape(-1, SYMBOLS), (len(seen) // (len(chance) // SYMBOLS), 1))
-        chance = ((seen + PRIOR_WEIGHT * prior) / (seen.sum(axis=1, keepdims=True) + PRIOR_WEIGHT)).reshape(-1)
-    return np.log(chance)
 
+def _losses(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``loss`` and ``trusted_loss`` of each pair: of its second word after the first, under both models.
 
-def _model(docs: DataFrame) -> np.ndarray:
-    table, counts = _count(docs).toArrow(), np.zeros(SYMBOLS ** ORDER)
-    counts[table["gram"].to_numpy()] = table["n"].to_numpy()
-    return log_probabilities(counts)
+    Single words serve as the prior of pairs. All words of the corpus are equally likely at first, and
+    the trusted model starts from the corpus, so that a word it hasn't seen costs the same, rare or not.
+    """
+    counts = _count(docs).withColumn("t", F.lit(0).cast("long")).unionAll(
+        _count(trusted).select("pair", "before", "word", F.lit(0).cast("long"), "n"))
+    pairs = materialize(counts.groupBy("pair").agg(
+        F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n"), F.sum("t").alias("t")))
+    words = materialize(pairs.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("t").alias("word_t")))
+    total = words.agg(F.sum("word_n").alias("n"), F.sum("word_t").alias("t"), F.count(F.lit(1)).alias("kinds"),
+                      F.count_if(F.col("word_t") > 0).alias("trusted_kinds")).first()
+    kinds = max(1, total.kinds)
+    chance = _smoothed(F.col("word_n"), F.lit(total.n or 0), F.lit(kinds), F.lit(1 / kinds))
+    words = words.withColumn("chance", chance).select("word", "chance", _smoothed(
+        F.col("word_t"), F.lit(total.t or 0), F.lit(total.trusted_kinds), F.col("chance")).alias("trusted_chance"))
+    places = pairs.groupBy("before").agg(
+        F.sum("n").alias("before_n"), F.sum("t").alias("before_t"), F.count_if(F.col("n") > 0).alias("kinds"),
+        F.count_if(F.col("t") > 0).alias("trusted_kinds"))
+    return materialize(pairs.join(words, "word").join(places, "before").select(
+        "pair", (-F.log(_smoothed(F.col("n"), F.col("before_n"), F.col("kinds"), F.col("chance")))).alias("loss"),
+        (-F.log(_smoothed(F.col("t"), F.col("before_t"), F.col("trusted_kinds"), F.col("trusted_chance"))))
+        .alias("trusted_loss")))
 
 
 def score_by_difference(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Cross-entropy under a model of all ``docs`` less that under a model of ``trusted`` texts.
 
     Both have ``text``, and ``docs`` has ``doc_id``; other columns are ignored. Returns one row per
-    row of ``docs``: ``doc_id``, ``n_symbols``, ``loss`` and ``trusted_loss`` (nats per symbol) and
-    ``score``, their difference. A null or empty text has no symbols and scores 0. Repeated rows
-    count as often as they come and score the same. With no trusted text every symbol is equally
-    likely under its model.
+    row of ``docs``: ``doc_id``, ``n_words``, ``loss`` and ``trusted_loss`` (nats per word) and
+    ``score``, their difference. A text without words scores 0. Repeated rows count as often as they
+    come and score the same. With no trusted text its model is that of single words in the corpus.
     """
-    losses = docs.sparkSession.sparkContext.broadcast(
-        np.stack([-_model(docs), -_model(trusted)]).astype(np.float32))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            grams, offsets = _grams(part.column("text"))
-            n = np.diff(offsets)
-            means = []
-            for loss in losses.value:
-                sums = np.r_[0, np.cumsum(loss[grams], dtype=np.float64)]
-                means.append((sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(1, n))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(n), *map(pa.array, means), pa.array(means[0] - means[1])],
-                names=["doc_id", "n_symbols", "loss", "trusted_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        rows, "doc_id long, n_symbols long, loss double, trusted_loss double, score double")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
+    sums = _document_pairs(keyed.select("doc", "text")).join(_losses(docs, trusted), "pair").groupBy("doc").agg(
+        F.sum("n").alias("n"), *[F.sum(F.col("n") * F.col(c)).alias(c) for c in ("loss", "trusted_loss")])
+    copies = keyed.groupBy("doc", "doc_id").agg(F.count(F.lit(1)).alias("copies"))
+    means = copies.join(sums, "doc", "left").select(
+        "doc_id", F.coalesce(F.col("n") / F.col("copies"), F.lit(0)).cast("long").alias("n_words"),
+        *[F.coalesce(F.col(c) / F.col("n"), F.lit(0.0)).alias(c) for c in ("loss", "trusted_loss")],
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return means.select("doc_id", "n_words", "loss", "trusted_loss", (F.col("loss") - F.col("trusted_loss")).alias("score"))

@@ -1,6 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
-from ledgerlens.llm.lm_scoring import ORDER, SYMBOLS, log_probabilities, score_by_difference
+from ledgerlens.llm.lm_scoring import _losses, _pair_ids, score_by_difference, word_pairs
 from tests.llm.frames import documents, prose
 
 
@@ -11,13 +12,43 @@ def test_texts_like_the_trusted_ones_score_higher(spark):
     found = {r.doc_id: r for r in score_by_difference(documents(spark, docs, extra=True), trusted).collect()}
     assert len(found) == len(docs)
     assert min(found[k].score for k in range(20)) > max(found[k].score for k in range(20, 40))
-    assert found[40].score == found[41].score == 0 and found[43].n_symbols == 2
+    assert found[40].score == found[41].score == 0 and found[43].n_words == 1
 
 
 def test_empty_tables(spark):
     assert score_by_difference(documents(spark, []), documents(spark, [])).count() == 0
 
 
-def test_probabilities_add_up():
-    counts = np.random.default_rng(0).integers(0, 3, SYMBOLS ** ORDER).astype(float)
-    assert np.allclose(np.exp(log_probabilities(counts)).reshape(-1, SYMBOLS).sum(axis=1), 1)
+def test_other_scripts_are_told_apart(spark):
+    """Russian and Chinese texts of the same form, one of each kind trusted. All are made up."""
+    good = ["кошка спит дома", "今天天气很好"]
+    bad = ["мышка ждёт поля", "明年价格更低"]
+    found = {r.doc_id: r for r in score_by_difference(documents(spark, good + bad), documents(spark, good)).collect()}
+    assert [found[k].n_words for k in range(4)] == [3, 6, 3, 6]
+    assert min(found[0].score, found[1].score) > 0 > max(found[2].score, found[3].score)
+
+
+def test_losses_worked_out_by_hand(spark):
+    """Corpus "a b", "a c" and a repeated row; trusted "a b". Words: a 3, b 2, c 1."""
+    docs = [(1, "a b"), (1, "a b"), (2, "A, c!")]
+    found = sorted(map(tuple, score_by_difference(documents(spark, docs), documents(spark, ["a b"])).collect()))
+    a, b, c = 4 / 9, 3 / 9, 2 / 9
+    start, after = (3 + a) / 4, {"b": (2 + 2 * b) / 5, "c": (1 + 2 * c) / 5}
+    ta, tb, tc = (1 + 2 * a) / 4, (1 + 2 * b) / 4, 2 * c / 4
+    trusted_start, trusted_after = (1 + ta) / 2, {"b": (1 + tb) / 2, "c": tc / 2}
+    want = []
+    for doc, word in ((1, "b"), (1, "b"), (2, "c")):
+        loss = -np.log([start, after[word]]).mean()
+        trusted_loss = -np.log([trusted_start, trusted_after[word]]).mean()
+        want.append((doc, 2, loss, trusted_loss, loss - trusted_loss))
+    assert np.allclose(found, want)
+
+
+def test_probabilities_add_up(spark):
+    """Over all words that the corpus has after one word, and the rest by their prior."""
+    texts = documents(spark, ["x x", "x y", "y x", "y y", "x y"])
+    losses = {r.pair: r for r in _losses(texts, documents(spark, ["x y"])).collect()}
+    _, before, word = word_pairs(pa.array(["x x", "x y", "y x", "y y"]))
+    pairs = _pair_ids(before, word).view(np.int64)[1::2].reshape(2, 2)
+    for name in ("loss", "trusted_loss"):
+        assert np.allclose([sum(np.exp(-losses[p][name]) for p in row) for row in pairs.tolist()], 1)
