@@ -1,6 +1,6 @@
 """Ready-to-run corpus jobs: each takes a session and a folder of tables and returns a DataFrame.
 
-The folder holds ``documents``, ``benchmark``, ``labels`` and ``conversations`` as
+The folder holds ``documents``, ``benchmark``, ``labels``, ``conversations`` and ``embeddings`` as
 ``{name}.parquet``. A job runs its operator over the whole table with production settings and
 returns one row per document (or piece), with digests in place of long texts.
 """
@@ -12,19 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm import (contamination, exact_dedup, jaccard_join, line_dedup, lm_scoring, packing, quality,
-                            substring_dedup, toxicity)
+                            substring_dedup, toxicity, vector_codes, whole_packing)
 from ledgerlens.llm.labelled import held_out
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that every process finds under ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer file in the folder that every process finds under ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,3 +91,18 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many words stood in earlier passages, and a digest of the words kept."""
     kept = substring_dedup.remove_repeated_passages(read(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whole_document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per piece of a document: its place in a training sequence in which documents stay whole where they fit."""
+    packed = whole_packing.pack_whole_documents(read(spark, sf_dir, "documents"), tokenizer_path(BYTE_TOKENIZER_FILE))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector: its code, the code's error alone and over its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(read(spark, sf_dir, "embeddings"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))

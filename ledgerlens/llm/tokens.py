@@ -20,7 +20,7 @@ PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
 SPECIAL = "<|"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable stand-in of each UTF-8 byte in a byte-level vocabulary.
 
     Printable Latin-1 characters stand for themselves, the others for code points from 256 on.
@@ -35,7 +35,7 @@ class TextTokenizer:
 
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _part(self, part: str) -> tuple[int, ...]:
