@@ -19,7 +19,7 @@ import tiktoken
 from ledgerlens.llm.texts import utf8
 from ledgerlens.llm.tokens import byte_letters
 
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 40
 # How a byte-level tokenizer file without a pattern of its own splits texts.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
