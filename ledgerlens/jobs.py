@@ -394,11 +394,11 @@ def unclosed_year_adjustment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide balance sheet with the first three periods side by side."""
+    """Wide balance sheet: three periods side by side, and the amounts of any later ones."""
     t = _tables(spark, folder)
     b = compute_balances(t, default_request())
     long = st.statement(t, default_request(), balances=b)
-    return views.period_pivot(long, b.periods, 3)
+    return views.period_pivot(long, b.periods)
 
 
 def growth_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -181,13 +181,15 @@ def fiscal_year_validation(years: DataFrame) -> DataFrame:
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     ordered = (distinct
                .withColumn("_prev_reach", F.max("year_end_date").over(before))
-               .withColumn("_reach", F.greatest("_prev_reach", "year_end_date"))
+               .withColumn("_last", F.max(F.struct("year_end_date", "year_start_date", "fiscal_year")).over(
+                   w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                .withColumn("_next_start", F.lead("year_start_date").over(w)))
     overlap = ordered.where((F.col("year_start_date") <= F.col("_prev_reach")) |
                             (F.col("_next_start") <= F.col("year_end_date"))).select(
         "company", "fiscal_year", F.lit("overlap").alias("problem"))
-    gap = ordered.where(F.col("_next_start") > F.date_add(F.coalesce("_reach", "year_end_date"), 1)).select(
-        "company", "fiscal_year", F.lit("gap").alias("problem"))
+    # The year before a gap is the one that ends last, whichever starts last.
+    gap = ordered.where(F.col("_next_start") > F.date_add("_last.year_end_date", 1)).select(
+        "company", F.col("_last.fiscal_year").alias("fiscal_year"), F.lit("gap").alias("problem"))
     return repeated.unionByName(overlap).unionByName(gap).unionByName(bad_range).distinct()
 
 

@@ -64,7 +64,7 @@ UNCLOSED_YEAR_ADJUSTMENT_SQL = with_ledger(_OPENING + """
 SELECT p.company, 'unclosed' AS row_kind, p.period_idx,
        'Unclosed Fiscal Years Profit / Loss (Credit)' AS account_name, c.difference AS amount,
        c.difference AS total
-FROM profit p JOIN chk c ON c.company = p.company WHERE c.difference <> 0
+FROM periods p JOIN chk c ON c.company = p.company WHERE c.difference <> 0
 UNION ALL
 SELECT p.company, 'provisional', p.period_idx,
        CASE WHEN p.has_value THEN 'Provisional Profit / Loss (Credit)' END,

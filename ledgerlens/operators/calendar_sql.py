@@ -42,13 +42,14 @@ pairs AS (
    AND (a.fiscal_year, a.year_start_date, a.year_end_date) <> (b.fiscal_year, b.year_start_date, b.year_end_date)
    AND a.year_start_date <= b.year_end_date AND b.year_start_date <= a.year_end_date),
 ordered AS (
-  SELECT *, max(year_end_date) OVER (PARTITION BY company ORDER BY year_start_date, year_end_date, fiscal_year
-                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS reach,
+  SELECT *, max({'reach': year_end_date, 's': year_start_date, 'y': fiscal_year})
+              OVER (PARTITION BY company ORDER BY year_start_date, year_end_date, fiscal_year
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last,
          lead(year_start_date) OVER (PARTITION BY company ORDER BY year_start_date, year_end_date, fiscal_year) AS next_start
   FROM yrs)
 SELECT DISTINCT * FROM (
   SELECT company, fiscal_year, 'repeated' AS problem FROM yrs WHERE copies > 1
   UNION ALL SELECT company, fiscal_year, 'overlap' FROM pairs
-  UNION ALL SELECT company, fiscal_year, 'gap' FROM ordered WHERE next_start > reach + 1
+  UNION ALL SELECT company, last.y, 'gap' FROM ordered WHERE next_start > last.reach + 1
   UNION ALL SELECT company, fiscal_year, 'bad_range' FROM yrs WHERE year_end_date < year_start_date)
 """

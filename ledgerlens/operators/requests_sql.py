@@ -23,7 +23,6 @@ chk AS (
     CASE WHEN company NOT IN (SELECT company FROM companies) THEN 'unknown_company'
          WHEN filter_based_on = 'Fiscal Year' AND NOT coalesce(from_s <= to_s, false) THEN 'bad_fiscal_years'
          WHEN filter_based_on = 'Date Range' AND NOT coalesce(period_start_date <= period_end_date, false) THEN 'bad_date_range'
-         WHEN filter_based_on NOT IN ('Fiscal Year', 'Date Range') THEN 'bad_filter_based_on'
          WHEN periodicity NOT IN ('Yearly', 'Half-Yearly', 'Quarterly', 'Monthly') THEN 'bad_periodicity'
          WHEN NOT (level IS NULL OR t IN ('', 'All') OR n IS NOT NULL) THEN 'bad_level'
          WHEN presentation_currency IS NOT NULL AND presentation_currency NOT IN (SELECT c FROM cur_list)

@@ -85,12 +85,12 @@ def statement_parts(b: Balances, split_unclosed: bool = False) -> DataFrame:
     profit_amount = F.col("profit")
     parts = [section_rows]
     if split_unclosed:
-        check = opening_balance_check(opening_sections(b)).where(F.col("difference") != 0)
-        with_check = profit.join(check.select("company", "difference"), "company", "left")
-        unclosed = _synthetic(with_check.where(F.col("difference").isNotNull()), "unclosed",
-                              F.lit(UNCLOSED_LABEL), F.col("difference"))
-        parts.append(unclosed)
-        profit = with_check
+        # A company without assets has no profit line to adjust, but keeps its unclosed rows.
+        check = (opening_balance_check(opening_sections(b)).where(F.col("difference") != 0)
+                 .select("company", "difference"))
+        parts.append(_synthetic(b.periods.select("company", "period_idx").join(check, "company"), "unclosed",
+                                F.lit(UNCLOSED_LABEL), F.col("difference")))
+        profit = profit.join(check, "company", "left")
         profit_amount = F.col("profit") - F.coalesce(F.col("difference"), F.lit(0))
     provisional_name = F.when(F.col("has_value"), F.lit(PROVISIONAL_LABEL))
     parts.append(_synthetic(profit, "provisional", provisional_name, profit_amount))

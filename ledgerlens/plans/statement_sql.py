@@ -44,6 +44,7 @@ SELECT s.company, s.row_kind, s.root_type, s.account, s.account_name, s.indent,
        max(s.amount) FILTER (WHERE s.period_idx = 1) AS p1,
        max(s.amount) FILTER (WHERE s.period_idx = 2) AS p2,
        max(s.amount) FILTER (WHERE s.period_idx = 3) AS p3,
+       coalesce(list(s.amount ORDER BY s.period_idx) FILTER (WHERE s.period_idx > 3), []) AS further,
        s.total, k.period_keys
 FROM sheet s JOIN keys k ON k.company = s.company
 GROUP BY s.company, s.row_kind, s.root_type, s.account, s.account_name, s.indent, s.total, k.period_keys

@@ -26,23 +26,22 @@ def statement_union(long: DataFrame) -> DataFrame:
                        "warn_if_negative", "amount")
 
 
-def period_pivot(long: DataFrame, periods: DataFrame, n_periods: int | None = None) -> DataFrame:
-    """One row per line with p1..pN amount columns and the period keys in order.
+def period_pivot(long: DataFrame, periods: DataFrame, n_periods: int = 3) -> DataFrame:
+    """One row per line with p1..pN amount columns; companies may have fewer or more periods.
 
-    Columns: company, row_kind, root_type, account, account_name, indent, p1..pN,
-    total, period_keys. Without ``n_periods`` every period gets a column.
+    Columns: company, row_kind, root_type, account, account_name, indent, p1..pN, further
+    (the amounts of later periods, in order), total, period_keys (of all periods).
     """
-    n_periods = n_periods or periods.agg(F.max("period_idx")).first()[0] or 0
     idx = list(range(1, n_periods + 1))
-    wide = (long.groupBy(*LINE, "account_name", "indent", "total")
-            .pivot("period_idx", idx).agg(F.first("amount")))
-    for i in idx:
-        wide = wide.withColumnRenamed(str(i), f"p{i}")
+    later = F.when(F.col("period_idx") > n_periods, F.struct("period_idx", "amount"))
+    wide = long.groupBy(*LINE, "account_name", "indent", "total").agg(
+        *[F.max(F.when(F.col("period_idx") == i, F.col("amount"))).alias(f"p{i}") for i in idx],
+        F.transform(F.sort_array(F.collect_list(later)), lambda s: s["amount"]).alias("further"))
     keys = (periods.groupBy("company")
             .agg(F.sort_array(F.collect_list(F.struct("period_idx", "period_key"))).alias("_k"))
             .select("company", F.transform("_k", lambda s: s["period_key"]).alias("period_keys")))
     return wide.join(keys, "company", "left").select(
-        *LINE, "account_name", "indent", *[f"p{i}" for i in idx], "total", "period_keys")
+        *LINE, "account_name", "indent", *[f"p{i}" for i in idx], "further", "total", "period_keys")
 
 
 def growth_view(long: DataFrame) -> DataFrame:

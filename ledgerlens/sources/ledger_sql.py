@@ -9,7 +9,7 @@ are common table expressions for the default request; query constants start with
 # Default-request periods: each company's fiscal years starting in 2021 to 2023.
 FISCAL_YEAR_PERIODS = """
   SELECT company,
-         (row_number() OVER (PARTITION BY company ORDER BY year_start_date, fiscal_year))::INT AS period_idx,
+         (row_number() OVER (PARTITION BY company ORDER BY year_start_date, year_end_date, fiscal_year))::INT AS period_idx,
          fiscal_year AS period_key, year_start_date AS from_date, year_end_date AS to_date,
          year_start_date
   FROM years WHERE year(year_start_date) BETWEEN 2021 AND 2023
