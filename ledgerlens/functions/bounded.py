@@ -9,19 +9,20 @@ from ledgerlens.session import checkpoint_dir
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Dimension tables (companies, fiscal years, charts of accounts, per-company period
-# arrays) stay far below this many rows even for thousands of companies.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# arrays) stay far below these bounds even for thousands of companies.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave the join to the planner.
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes as text.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large side;
-    beyond the bound the join falls back to a shuffle (sort-merge) join.
+    beyond a bound the join is left to the planner, which shuffles both sides.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    rows, size = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from ledgerlens.operators import master, requests, summary
 from ledgerlens.operators.balances import (compute_balances, hierarchy_rollup as _rollup,
                                            opening_rollup, request_lines,
                                            section_totals as _sections)
-from ledgerlens.plans import consolidation, reconciliation, schedules, statement as st, views
+from ledgerlens.plans import consolidation, queue, reconciliation, schedules, statement as st, views
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import export, ledger
 from ledgerlens.sources.tables import Tables, read_tables
@@ -561,6 +561,20 @@ def consolidated_summary(spark: SparkSession, folder: str) -> DataFrame:
     return consolidation.consolidated_summary(_tables(spark, folder), default_request())
 
 
+# ---------------------------------------------------------------- queued requests
+
+def queued_balance_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """The statement of every queued request that passes its checks, from one pass over the ledger."""
+    return queue.queued_statements(queue.run_queue(_tables(spark, folder)))
+
+
+def queued_report_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the statements and replies of all queued requests; return the replies read back."""
+    path = _scratch(spark, "queued_reports")
+    queue.answer_queue(_tables(spark, folder), path)
+    return spark.read.parquet(f"{path}/replies").select(*queue.REPLY_COLUMNS)
+
+
 # ---------------------------------------------------------------- merges and streams
 
 def ledger_upsert_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

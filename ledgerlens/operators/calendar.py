@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlens.functions.bounded import broadcast_if_bounded
 from ledgerlens.spec import ReportRequest
@@ -95,19 +95,19 @@ def fiscal_year_periods(companies: DataFrame, fiscal_years: DataFrame,
             F.col("year_start_date"))
     span = chosen.groupBy("company").agg(
         F.min("year_start_date").alias("_first"), F.max("year_end_date").alias("_last"))
-    periods = _step_periods(span, F.col("_first"), F.col("_last"), request.months)
+    periods = step_periods(span, F.col("_first"), F.col("_last"), F.lit(request.months))
     return _with_year_start(periods, years).select(
         "company", "period_idx", "period_key", "from_date", "to_date", "year_start_date")
 
 
-def _step_periods(frame: DataFrame, first, last, months: int) -> DataFrame:
+def step_periods(frame: DataFrame, first: Column, last: Column, months: Column) -> DataFrame:
     """Periods of ``months`` months from ``first`` to ``last``, each row of ``frame`` one company."""
-    count = F.ceil(F.months_between(F.date_add(last, 1), first) / F.lit(months)).cast("int")
+    count = F.ceil(F.months_between(F.date_add(last, 1), first) / months).cast("int")
     stepped = frame.select(
-        "company", first.alias("_first"), last.alias("_last"),
+        "company", first.alias("_first"), last.alias("_last"), months.alias("_months"),
         F.posexplode(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)))).alias("_i", "_n"))
-    start = F.add_months(F.col("_first"), F.col("_n") * months)
-    next_start = F.add_months(F.col("_first"), (F.col("_n") + 1) * months)
+    start = F.add_months(F.col("_first"), F.col("_n") * F.col("_months"))
+    next_start = F.add_months(F.col("_first"), (F.col("_n") + 1) * F.col("_months"))
     out = stepped.select(
         "company",
         (F.col("_n") + 1).cast("int").alias("period_idx"),
@@ -126,8 +126,8 @@ def date_range_periods(companies: DataFrame, fiscal_years: DataFrame,
     """
     years = years if years is not None else company_fiscal_years(companies, fiscal_years)
     frame = companies.select("company").distinct()
-    periods = _step_periods(frame, F.lit(request.period_start), F.lit(request.period_end),
-                            request.months)
+    periods = step_periods(frame, F.lit(request.period_start), F.lit(request.period_end),
+                           F.lit(request.months))
     periods = _with_year_start(periods, years)
     w = Window.partitionBy("company")
     first = F.first(F.when(F.col("period_idx") == 1, F.col("year_start_date")), ignorenulls=True)
