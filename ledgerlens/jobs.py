@@ -23,7 +23,8 @@ from ledgerlens.operators import master, requests, summary
 from ledgerlens.operators.balances import (compute_balances, hierarchy_rollup as _rollup,
                                            opening_rollup, request_lines,
                                            section_totals as _sections)
-from ledgerlens.plans import consolidation, queue, reconciliation, schedules, statement as st, views
+from ledgerlens.plans import (ageing, consolidation, queue, reconciliation, restatement, schedules,
+                              statement as st, views)
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import export, ledger
 from ledgerlens.sources.tables import Tables, read_tables
@@ -561,6 +562,16 @@ def consolidated_summary(spark: SparkSession, folder: str) -> DataFrame:
     return consolidation.consolidated_summary(_tables(spark, folder), default_request())
 
 
+def party_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """Open balance of every customer and supplier at each period end, by age."""
+    return ageing.party_ageing(_tables(spark, folder), default_request())
+
+
+def balance_sheet_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Every balance sheet line as known 90 days after the period end, and today."""
+    return restatement.balance_sheet_restatement(_tables(spark, folder), default_request())
+
+
 # ---------------------------------------------------------------- queued requests
 
 def queued_balance_sheets(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,8 @@ class Balances:
     currency: company, currency
     movements: company, account, root_type, bucket, debit, credit (every root type)
     bucket_periods: company, period_idx, bucket of the request's amounts
+
+    A plan that makes ``leaf`` its own way leaves out what it has no use for.
     """
 
     periods: DataFrame
@@ -69,10 +71,10 @@ class Balances:
     sheet_nodes: DataFrame
     closure: DataFrame
     leaf: DataFrame
-    opening: DataFrame
     currency: DataFrame
-    movements: DataFrame
-    bucket_periods: DataFrame
+    opening: DataFrame | None = None
+    movements: DataFrame | None = None
+    bucket_periods: DataFrame | None = None
 
 
 def period_amounts(movements: DataFrame, bucket_periods: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ def compute_balances(tables: Tables, request: ReportRequest,
     opening = filled.where(F.col("period_idx") == 0).select(
         "company", "account", F.col("amount").alias("opening"))
     currency = tables.companies.select("company", F.col("default_currency").alias("currency"))
-    return Balances(periods, nodes, sheet_nodes, closure, leaf, opening, currency, movements,
+    return Balances(periods, nodes, sheet_nodes, closure, leaf, currency, opening, movements,
                     bucket_periods)
 
 

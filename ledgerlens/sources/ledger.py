@@ -57,7 +57,7 @@ def account_status(chart: DataFrame, nodes: DataFrame | None = None) -> DataFram
                     "is_group"))
 
 
-def _with_reason(lines: DataFrame, tables: Tables) -> DataFrame:
+def with_reason(lines: DataFrame, tables: Tables) -> DataFrame:
     known = tables.companies.select("company", F.lit(True).alias("_known")).distinct()
     status = tables.account_status()
     # Companies and charts of accounts are dimension tables; each is broadcast after a
@@ -84,7 +84,7 @@ def validated_lines(tables: Tables, columns: list[str] | None = None) -> DataFra
     """Current non-cancelled lines with ``reason`` (NULL when the line is clean)."""
     need = None if columns is None else list(dict.fromkeys(
         ["company", "account", "debit", "credit", *columns]))
-    return _with_reason(live_lines(tables, need), tables)
+    return with_reason(live_lines(tables, need), tables)
 
 
 def clean_lines(tables: Tables, columns: list[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.functions.money import MONEY, amount
 from ledgerlens.operators.calendar import containing_year
-from ledgerlens.sources.ledger import CLEAN_COLUMNS, _with_reason
+from ledgerlens.sources.ledger import CLEAN_COLUMNS, with_reason
 from ledgerlens.sources.schemas import GL_POSTINGS
 from ledgerlens.sources.tables import Tables
 from ledgerlens.streaming.store import POSTING_TYPES, VersionStore
@@ -35,7 +35,7 @@ def posting_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_
 
 def _clean_and_quarantine(rows: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
     live = rows.where(~F.col("is_cancelled"))
-    checked = _with_reason(live, tables)
+    checked = with_reason(live, tables)
     clean = (checked.where(F.col("reason").isNull())
              .withColumn("debit", amount("debit")).withColumn("credit", amount("credit"))
              .withColumn("net", (F.col("debit") - F.col("credit")).cast("decimal(19,2)"))
@@ -99,7 +99,7 @@ class AccountBalanceSink:
 
     def _counted(self, rows: DataFrame) -> DataFrame:
         """Postings with what each counts for: null if cancelled, invalid or in no fiscal year."""
-        checked = containing_year(_with_reason(rows, self.tables), self.tables.years())
+        checked = containing_year(with_reason(rows, self.tables), self.tables.years())
         counts = ~F.col("is_cancelled") & F.col("reason").isNull() & F.col("fiscal_year").isNotNull()
         return checked.withColumn("counted", F.when(counts, F.struct(
             "fiscal_year", amount("debit").cast("decimal(18,2)").alias("debit"),
