@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -30,7 +31,7 @@ from ledgerlens.sources import export, ledger
 from ledgerlens.sources.tables import Tables, read_tables
 from ledgerlens.spec import default_request
 from ledgerlens.streaming import ledger_stream
-from ledgerlens.streaming.store import VersionStore
+from ledgerlens.streaming.deliveries import Deliveries
 
 LEDGER_FROM = dt.date(2018, 1, 1)
 LEDGER_TO = dt.date(2025, 12, 31)
@@ -588,20 +589,38 @@ def queued_report_results(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- merges and streams
 
+def _yearly_deliveries(gl: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The postings as delivered in each year, by ``modified``."""
+    first, last = gl.agg(F.year(F.min("modified")), F.year(F.max("modified"))).first()
+    for year in range(first, last + 1) if first else []:
+        # A range of modified reaches the scan; a year computed from it wouldn't.
+        yield year, gl.where((F.col("modified") >= F.lit(f"{year}-01-01").cast("timestamp_ntz"))
+                             & (F.col("modified") < F.lit(f"{year + 1}-01-01").cast("timestamp_ntz")))
+
+
 def ledger_upsert_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge the postings, delivered one modified-year at a time, into a table keyed by
-    entry_id; return the merged table.
+    """Take the postings in one delivery for each year they were modified in; return the
+    current version of every line.
+
+    With ``root``, deliveries are kept there, and a later run adds only those that are missing.
+    """
+    merged = Deliveries(spark, root or _scratch(spark, "ledger_upsert_merge"))
+    for year, delivery in _yearly_deliveries(_tables(spark, folder).gl):
+        merged.add(delivery, year)
+    return merged.current().select(*ledger.GL_COLUMNS)
+
+
+def daily_balance_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Keep daily sums per account and finance book current over yearly deliveries of postings;
+    return the stored table.
 
-    With ``root``, the table is kept there, and a later run goes on after the last year merged.
+    With ``root``, the table is kept there; reports read it through ``DailySumsSink.with_daily_sums``.
     """
     t = _tables(spark, folder)
-    store = VersionStore(spark, root or _scratch(spark, "ledger_upsert_merge"))
-    first, last = t.gl.agg(F.year(F.min("modified")), F.year(F.max("modified"))).first()
-    for year in range(first, last + 1) if first else []:
-        # A range of modified reaches the scan; a year computed from it wouldn't.
-        store.upsert(t.gl.where((F.col("modified") >= F.lit(f"{year}-01-01").cast("timestamp_ntz"))
-                                & (F.col("modified") < F.lit(f"{year + 1}-01-01").cast("timestamp_ntz"))), year)
-    return store.read().select(*ledger.GL_COLUMNS)
+    sink = ledger_stream.DailySumsSink(t, root or _scratch(spark, "daily_balance_table"))
+    for year, delivery in _yearly_deliveries(t.gl):
+        sink(delivery, year)
+    return sink.read_daily(spark).select("company", "account", "finance_book", "posting_date", "debit", "credit", "lines")
 
 
 def _posting_files(folder: str) -> str:
@@ -613,7 +632,7 @@ def stream_ledger_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the postings into the clean ledger; return the clean table."""
     t = _tables(spark, folder)
     root = _scratch(spark, "stream_ledger_ingest")
-    sink = ledger_stream.CleanLedgerSink(t, root)
+    sink = ledger_stream.LedgerSink(t, root)
     ledger_stream.run_stream(spark, _posting_files(folder), sink,
                              f"{root}/_checkpoint")
     return sink.read_clean(spark)
@@ -623,7 +642,7 @@ def stream_account_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the postings into yearly totals per account; return the totals."""
     t = _tables(spark, folder)
     root = _scratch(spark, "stream_account_balances")
-    sink = ledger_stream.AccountBalanceSink(t, root)
+    sink = ledger_stream.DailySumsSink(t, root)
     ledger_stream.run_stream(spark, _posting_files(folder), sink,
                              f"{root}/_checkpoint")
-    return sink.read_results(spark)
+    return sink.read_totals(spark)

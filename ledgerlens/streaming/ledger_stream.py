@@ -1,28 +1,27 @@
-"""Streams of ledger postings: keeping the clean ledger and yearly account totals current.
+"""Streams of ledger postings: the clean ledger, daily sums and yearly account totals kept current.
 
-Both run ``foreachBatch`` over a checkpointed file stream of postings. A micro-batch is one delivery
-to a ``VersionStore``: the buckets it touches get new content in the store and in the tables derived
-from it, and all of that is published in one step. A batch that was stopped midway is applied again
-from the state before it; a replayed one is recognised by its number.
+``foreachBatch`` runs over a checkpointed file stream of postings, and a micro-batch is one delivery.
+Its lines are stored with the result of their checks on arrival, so a later version takes out exactly
+what the line counted for, even if the chart of accounts has changed in between.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlens.functions.money import MONEY, amount
+from ledgerlens.functions.bounded import broadcast_if_bounded, materialize
+from ledgerlens.functions.money import MONEY, amount, money_sum
 from ledgerlens.operators.calendar import containing_year
 from ledgerlens.sources.ledger import CLEAN_COLUMNS, with_reason
 from ledgerlens.sources.schemas import GL_POSTINGS
 from ledgerlens.sources.tables import Tables
-from ledgerlens.streaming.store import POSTING_TYPES, VersionStore
+from ledgerlens.streaming.deliveries import POSTING_TYPES, Deliveries, latest
 
 FILES_PER_BATCH = 256
-
-_TYPES = POSTING_TYPES | {"net": "decimal(19,2)", "reason": "string"}
-_QUARANTINE_COLUMNS = ["entry_id", "company", "account", "reason"]
-_TOTAL_TYPES = {"company": "string", "account": "string", "fiscal_year": "string",
-                **dict.fromkeys(["debit_total", "credit_total", "net"], MONEY.simpleString()), "lines": "bigint"}
+CHECKED_TYPES = POSTING_TYPES | {"reason": "string"}
+DAY = ["company", "account", "finance_book", "posting_date"]
+SUM_TYPES = {**{c: POSTING_TYPES[c] for c in DAY}, "debit": MONEY.simpleString(), "credit": MONEY.simpleString(),
+             "lines": "bigint"}
 
 
 def posting_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -33,106 +32,87 @@ def posting_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_
     return spark.readStream.schema(GL_POSTINGS).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _clean_and_quarantine(rows: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
-    live = rows.where(~F.col("is_cancelled"))
-    checked = with_reason(live, tables)
-    clean = (checked.where(F.col("reason").isNull())
-             .withColumn("debit", amount("debit")).withColumn("credit", amount("credit"))
-             .withColumn("net", (F.col("debit") - F.col("credit")).cast("decimal(19,2)"))
-             .select(*CLEAN_COLUMNS, "bucket"))
-    quarantined = checked.where(F.col("reason").isNotNull()).select(*_QUARANTINE_COLUMNS, "bucket")
-    return clean, quarantined
+def _counting(lines: DataFrame) -> DataFrame:
+    """The lines that count: neither cancelled nor refused. NULL amounts are 0."""
+    return lines.where(~F.col("is_cancelled") & F.col("reason").isNull()).withColumns(
+        {"debit": amount("debit"), "credit": amount("credit")})
 
 
-class CleanLedgerSink:
-    """foreachBatch handler keeping a clean ledger and its quarantine current under ``root``."""
+class LedgerSink:
+    """foreachBatch handler that stores postings, checked on arrival, and reads ledgers from them."""
 
-    def __init__(self, tables: Tables, root: str, buckets: int = 1024, bucket_width: int | None = 1 << 20):
+    def __init__(self, tables: Tables, root: str):
         self.tables = tables
-        self.place = (root, buckets, bucket_width)
+        self.root = root.rstrip("/")
 
-    def store(self, spark: SparkSession) -> VersionStore:
-        return VersionStore(spark, *self.place, derived={
-            "clean": {c: _TYPES[c] for c in CLEAN_COLUMNS},
-            "quarantine": {c: _TYPES[c] for c in _QUARANTINE_COLUMNS}})
+    def deliveries(self, spark: SparkSession) -> Deliveries:
+        return Deliveries(spark, f"{self.root}/lines", CHECKED_TYPES)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store(batch.sparkSession)
-        version = store.start(batch_id)
-        if version is None:
-            return
-        merged, _ = store.merge(batch, version)
-        clean, quarantined = _clean_and_quarantine(merged, self.tables)
-        store.write(clean, "clean", version)
-        store.write(quarantined, "quarantine", version)
-        store.publish(version)
+        self.deliveries(batch.sparkSession).add(with_reason(batch, self.tables), batch_id)
 
     def read_clean(self, spark: SparkSession) -> DataFrame:
         """The clean ledger after the last batch. Reports run on it as ``tables.with_(clean=...)``."""
-        return self.store(spark).read("clean").select(*CLEAN_COLUMNS)
+        net = (F.col("debit") - F.col("credit")).cast("decimal(19,2)")
+        return _counting(self.deliveries(spark).current()).withColumn("net", net).select(*CLEAN_COLUMNS)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return self.store(spark).read("quarantine").select(*_QUARANTINE_COLUMNS)
-
-
-def _sums(rows: DataFrame, sign: int) -> DataFrame:
-    """What stored lines have counted for, added or taken out."""
-    return rows.where("counted IS NOT NULL").select(
-        "company", "account", "counted.fiscal_year", (F.col("counted.debit") * sign).alias("debit"),
-        (F.col("counted.credit") * sign).alias("credit"), F.lit(sign).cast("bigint").alias("lines"))
+        """Current lines that were refused: entry_id, company, account, reason."""
+        return self.deliveries(spark).current().where(~F.col("is_cancelled") & F.col("reason").isNotNull()).select(
+            "entry_id", "company", "account", "reason")
 
 
-class AccountBalanceSink:
-    """foreachBatch handler keeping yearly debit, credit and net per account current.
+class DailySumsSink(LedgerSink):
+    """Keeps a stored table of daily sums per account and finance book beside the lines.
 
-    Each stored line carries what it counted for when it arrived. A later version takes out exactly
-    that, even if the chart of accounts has changed in between.
+    A delivery adds what its lines count for, less what the versions they replace did. Reports made from
+    ``with_daily_sums`` then read accounts times days, whatever the number of postings.
     """
 
-    def __init__(self, tables: Tables, root: str, buckets: int = 1024, bucket_width: int | None = 1 << 20):
-        self.tables = tables
-        self.place = (root, buckets, bucket_width)
-
-    def store(self, spark: SparkSession) -> VersionStore:
-        return VersionStore(spark, *self.place, derived={"balances": _TOTAL_TYPES}, extra={
-            "counted": "struct<fiscal_year: string, debit: decimal(18,2), credit: decimal(18,2)>"})
-
-    def _counted(self, rows: DataFrame) -> DataFrame:
-        """Postings with what each counts for: null if cancelled, invalid or in no fiscal year."""
-        checked = containing_year(with_reason(rows, self.tables), self.tables.years())
-        counts = ~F.col("is_cancelled") & F.col("reason").isNull() & F.col("fiscal_year").isNotNull()
-        return checked.withColumn("counted", F.when(counts, F.struct(
-            "fiscal_year", amount("debit").cast("decimal(18,2)").alias("debit"),
-            amount("credit").cast("decimal(18,2)").alias("credit")))).select(*rows.columns, "counted")
+    def changes(self, spark: SparkSession) -> Deliveries:
+        return Deliveries(spark, f"{self.root}/daily", SUM_TYPES)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store(batch.sparkSession)
-        version = store.start(batch_id)
-        if version is None:
+        spark = batch.sparkSession
+        if batch_id in self.changes(spark).numbers():
             return
-        merged, before = store.merge(self._counted(batch), version)
-        totals = self.read_results(batch.sparkSession).select(
-            "company", "account", "fiscal_year", F.col("debit_total").alias("debit"),
-            F.col("credit_total").alias("credit"), "lines")
-        totals = (totals.unionByName(_sums(merged, 1)).unionByName(_sums(before, -1))
-                  .groupBy("company", "account", "fiscal_year")
-                  .agg(F.sum("debit").cast(MONEY).alias("debit_total"),
-                       F.sum("credit").cast(MONEY).alias("credit_total"), F.sum("lines").alias("lines"))
-                  .where("lines > 0"))
-        net = (F.col("debit_total") - F.col("credit_total")).cast(MONEY)
-        # The totals are small and written whole, as one bucket.
-        store.write(totals.withColumn("net", net).withColumn("bucket", F.lit(0)), "balances", version)
-        store.publish(version)
-
-    def read_results(self, spark: SparkSession) -> DataFrame:
-        """The totals after the last batch; empty before the first."""
-        store = self.store(spark)
-        newest = store.newest()
-        found = store.read("balances") if newest is None else store.written("balances", newest)
-        return found.select(*_TOTAL_TYPES)
-
-
-def run_stream(spark: SparkSession, source: str, sink, checkpoint: str,
+        super().__call__(batch, batch_id)
+        lines, columns = self.deliveries(spark), ["entry_id", *DAY, "debit", "credit", "is_cancelled", "reason", "modified"]
+        new = lines.read().where(F.col("delivery") == batch_id).select(*columns)
+        signed = _counting(latest(new)).withColumn("sign", F.lit(1))
+        if lines.numbers()[0] < batch_id:
+            # Earlier lines are filtered where they are read; only versions of delivered lines are shuffled.
+            ids = materialize(new.select("entry_id").distinct())
+            old = materialize(latest(lines.read(batch_id).select(*columns).join(
+                broadcast_if_bounded(ids), "entry_id", "left_semi")))
+            signed = _counting(latest(old.unionByName(new))).withColumn("sign", F.lit(1)).unionByName(
+                _counting(old).withColumn("sign", F.lit(-1)))
+        change = signed.groupBy(*DAY).agg(
+            *[money_sum(F.col(c) * F.col("sign")).alias(c) for c in ("debit", "credit")],
+            F.sum("sign").cast("bigint").alias("lines"))
+        self.changes(spark).add(change.where("debit <> 0 OR credit <> 0 OR lines <> 0"), batch_id)
+
+    def read_daily(self, spark: SparkSession) -> DataFrame:
+        """Debit, credit and number of clean lines per company, account, finance book and day that has any."""
+        return (self.changes(spark).read().distinct().groupBy(*DAY)
+                .agg(money_sum("debit").alias("debit"), money_sum("credit").alias("credit"), F.sum("lines").alias("lines"))
+                .where("lines > 0"))
+
+    def read_totals(self, spark: SparkSession) -> DataFrame:
+        """Debit, credit and net per company, account and fiscal year after the last batch."""
+        debit, credit = money_sum("debit"), money_sum("credit")
+        return (containing_year(self.read_daily(spark), self.tables.years()).where(F.col("fiscal_year").isNotNull())
+                .groupBy("company", "account", "fiscal_year")
+                .agg(debit.alias("debit_total"), credit.alias("credit_total"), (debit - credit).cast(MONEY).alias("net"),
+                     F.sum("lines").alias("lines")))
+
+    def with_daily_sums(self, spark: SparkSession) -> Tables:
+        """Tables whose reports read the daily sums in place of the ledger."""
+        net = (F.col("debit") - F.col("credit")).cast(MONEY)
+        return self.tables.with_(clean=self.read_daily(spark).withColumn("net", net))
+
+
+def run_stream(spark: SparkSession, source: str, sink: LedgerSink, checkpoint: str,
                files_per_batch: int = FILES_PER_BATCH) -> None:
     """Run the stream over everything available now, then stop."""
     query = (posting_stream(spark, source, files_per_batch).writeStream

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators import audits
+from ledgerlens.plans import statement as st
 from ledgerlens.sources import export, ledger
 from ledgerlens.sources.ledger_sql import LEDGER_INGEST_SQL
 from ledgerlens.sources.schemas import GL_POSTINGS
 from ledgerlens.sources.tables import read_tables
 from ledgerlens.session import checkpoint_dir
+from ledgerlens.spec import default_request
 from ledgerlens.streaming import ledger_stream
 from ledgerlens.streaming.ledger_stream_sql import (LEDGER_UPSERT_MERGE_SQL,
                                                     STREAM_ACCOUNT_BALANCES_SQL)
-from ledgerlens.streaming.store import VersionStore
+from ledgerlens.streaming.deliveries import Deliveries
 from tests.builders import account, calendar_years, company, frame, posting, tables
 from tests.compare import assert_same, rows_of
 
@@ -29,20 +31,15 @@ def _root(spark, name):
 
 
 def test_upsert_any_split_and_replay(spark, sf_small):
-    t = read_tables(spark, sf_small)
-    gl = t.gl
-    store = VersionStore(spark, _root(spark, "upsert"), bucket_width=500)
-    # Deliveries cut by entry_id parity, so versions of one entry arrive in different
-    # deliveries and out of order.
-    parts = [gl.where(F.col("entry_id") % 3 == k) for k in range(3)]
+    gl = read_tables(spark, sf_small).gl
+    merged = Deliveries(spark, _root(spark, "upsert"))
+    # Deliveries cut by entry_id, so that lines and their later versions arrive in any order.
+    parts = [gl.where(F.col("modified") < "2022-01-01"), gl.where(F.col("entry_id") % 3 == 1), gl]
     for i, part in enumerate(parts):
-        store.upsert(part, i)
-    store.upsert(parts[1], 1)  # a replay of a committed delivery is skipped
-    merged = store.read().select(*ledger.GL_COLUMNS)
-    assert_same(merged, sf_small, LEDGER_UPSERT_MERGE_SQL)
-    before = rows_of(merged)
-    store.upsert(parts[0], 7)  # merging a delivery again under a new id changes nothing
-    assert rows_of(store.read().select(*ledger.GL_COLUMNS)) == before
+        merged.add(part, i)
+    merged.add(parts[1], 1)  # a replay of a complete delivery is skipped
+    assert merged.read().where("delivery = 1").count() == parts[1].count()
+    assert_same(merged.current().select(*ledger.GL_COLUMNS), sf_small, LEDGER_UPSERT_MERGE_SQL)
 
 
 def _split_source(spark, sf_small, pieces):
@@ -60,20 +57,12 @@ def _feed(files, folder):
         shutil.copy(f, folder)
 
 
-def test_hash_buckets_give_the_same_table(spark, sf_small):
-    t = read_tables(spark, sf_small)
-    store = VersionStore(spark, _root(spark, "upsert_hash"), buckets=4, bucket_width=None)
-    for i in range(2):
-        store.upsert(t.gl.where(F.col("entry_id") % 2 == i), i)
-    assert_same(store.read().select(*ledger.GL_COLUMNS), sf_small, LEDGER_UPSERT_MERGE_SQL)
-
-
 def test_stream_ingest_survives_restart(spark, sf_small):
     t = read_tables(spark, sf_small)
     files = _split_source(spark, sf_small, 4)
     source = tempfile.mkdtemp(prefix="stream-src-")
     root = _root(spark, "stream_ingest")
-    sink = ledger_stream.CleanLedgerSink(t, root, bucket_width=1000)
+    sink = ledger_stream.LedgerSink(t, root)
     _feed(files[:2], source)
     ledger_stream.run_stream(spark, source, sink, root + "/_checkpoint", files_per_batch=1)
     _feed(files[2:], source)
@@ -88,14 +77,14 @@ def test_stream_balances_no_double_count(spark, sf_small):
     files = _split_source(spark, sf_small, 3)
     source = tempfile.mkdtemp(prefix="stream-src-")
     root = _root(spark, "stream_balances")
-    sink = ledger_stream.AccountBalanceSink(t, root, bucket_width=1000)
+    sink = ledger_stream.DailySumsSink(t, root)
     _feed(files[:1], source)
     ledger_stream.run_stream(spark, source, sink, root + "/_checkpoint", files_per_batch=1)
     # A replayed batch (same id) changes nothing.
     sink(spark.read.parquet(files[0]), 0)
     _feed(files[1:], source)
     ledger_stream.run_stream(spark, source, sink, root + "/_checkpoint", files_per_batch=1)
-    got = sink.read_results(spark)
+    got = sink.read_totals(spark)
     assert_same(got, sf_small, STREAM_ACCOUNT_BALANCES_SQL)
 
 
@@ -161,10 +150,9 @@ CHART = [account("0100", "1 Assets", None, "Asset", True), account("0100", "11 C
 
 
 def test_cancelled_and_corrected_lines_move_between_tables(spark):
-    """Each line has a bucket of its own, so cancelling or correcting it empties one."""
     cancelled = posting("0100", "11 Cash", "2024-03-01", debit=5, entry_id=1)
     corrected = posting("0100", "19 Unknown", "2024-03-01", debit=7, entry_id=2)
-    sink = ledger_stream.CleanLedgerSink(_one_company(spark, CHART), _root(spark, "emptied"), bucket_width=1)
+    sink = ledger_stream.LedgerSink(_one_company(spark, CHART), _root(spark, "moved"))
     sink(frame(spark, GL_POSTINGS, [cancelled, corrected]), 0)
     assert [r.entry_id for r in sink.read_clean(spark).collect()] == [1]
     assert [tuple(r) for r in sink.read_quarantine(spark).collect()] == [(2, "0100", "19 Unknown", "unknown_account")]
@@ -173,37 +161,52 @@ def test_cancelled_and_corrected_lines_move_between_tables(spark):
     assert sink.read_quarantine(spark).count() == 0
 
 
-def test_a_stop_before_publishing_loses_nothing(spark, monkeypatch):
+def test_a_stop_midway_loses_nothing(spark):
+    """Some files of the second delivery are there, without the mark that it is complete."""
     line, other = (posting("0100", "11 Cash", "2024-03-01", debit=d, entry_id=d) for d in (5, 6))
-    store = VersionStore(spark, _root(spark, "stopped"))
-    store.upsert(frame(spark, GL_POSTINGS, [line]), 0)
+    root = _root(spark, "stopped")
+    merged = Deliveries(spark, root)
+    merged.add(frame(spark, GL_POSTINGS, [line]), 0)
     second = frame(spark, GL_POSTINGS, [_later(line, remarks="new"), other])
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        def stop(version):
-            raise RuntimeError("stopped")
-        patch.setattr(store, "publish", stop)
-        store.upsert(second, 1)
-    assert [(r.entry_id, r.remarks) for r in store.read().collect()] == [(5, None)]
-    store.upsert(second, 1)
-    assert sorted((r.entry_id, r.remarks or "") for r in store.read().collect()) == [(5, "new"), (6, "")]
+    second.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/delivery=1")
+    assert [(r.entry_id, r.remarks) for r in merged.current().collect()] == [(5, None)]
+    merged.add(second, 1)
+    assert sorted((r.entry_id, r.remarks or "") for r in merged.current().collect()) == [(5, "new"), (6, "")]
 
 
-def test_totals_take_out_what_a_line_counted_for(spark):
+def test_sums_take_out_what_a_line_counted_for(spark):
     """The account is gone from the chart when its line is cancelled."""
     first, second = (posting("0100", "11 Cash", "2024-03-01", debit=d, entry_id=d) for d in (5, 6))
     root = _root(spark, "retracted")
-    before = ledger_stream.AccountBalanceSink(_one_company(spark, CHART), root)
+    before = ledger_stream.DailySumsSink(_one_company(spark, CHART), root)
     before(frame(spark, GL_POSTINGS, [first, second]), 0)
-    assert [(r.account, r.fiscal_year, r.net, r.lines) for r in before.read_results(spark).collect()] == [
+    assert [(r.account, r.fiscal_year, r.net, r.lines) for r in before.read_totals(spark).collect()] == [
         ("11 Cash", "2024", 11, 2)]
-    after = ledger_stream.AccountBalanceSink(_one_company(spark, CHART[:1]), root)
+    after = ledger_stream.DailySumsSink(_one_company(spark, CHART[:1]), root)
     after(frame(spark, GL_POSTINGS, [_later(first, is_cancelled=True)]), 1)
-    assert [(r.net, r.lines) for r in after.read_results(spark).collect()] == [(6, 1)]
+    assert [(r.net, r.lines) for r in after.read_totals(spark).collect()] == [(6, 1)]
+    assert [(r.debit, r.lines) for r in after.read_daily(spark).collect()] == [(6, 1)]
 
 
 def test_merge_goes_on_at_a_given_place(spark, sf_small):
     root = _root(spark, "kept")
     merged = rows_of(jobs.ledger_upsert_merge(spark, sf_small, root))
-    newest = VersionStore(spark, root).newest()
+    stored = Deliveries(spark, root).read().count()
     assert rows_of(jobs.ledger_upsert_merge(spark, sf_small, root)) == merged
-    assert VersionStore(spark, root).newest() == newest
+    assert Deliveries(spark, root).read().count() == stored
+
+
+def test_daily_sums_serve_the_balance_sheet(spark, odd_dir):
+    """Any split, with replays, gives the same table; the balance sheet made from it reads no postings."""
+    t, root = read_tables(spark, odd_dir), _root(spark, "daily")
+    sink = ledger_stream.DailySumsSink(t, root)
+    days = [dt.datetime(2000, 1, 1), dt.datetime(2021, 5, 5), dt.datetime(2023, 2, 1), dt.datetime(2100, 1, 1)]
+    for k, (start, end) in enumerate(zip(days, days[1:])):
+        part = t.gl.where((F.col("modified") >= F.lit(start)) & (F.col("modified") < F.lit(end)))
+        sink(part, k)
+        sink(part, k)
+    clean = ledger.clean_lines(t).groupBy("company", "account", "finance_book", "posting_date").agg(
+        F.sum("debit").alias("debit"), F.sum("credit").alias("credit"), F.count("*").alias("lines"))
+    assert rows_of(sink.read_daily(spark)) == rows_of(clean)
+    served = st.statement(sink.with_daily_sums(spark).with_(gl=None), default_request())
+    assert rows_of(st.sheet(served)) == rows_of(jobs.balance_sheet(spark, odd_dir))
