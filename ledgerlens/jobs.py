@@ -563,6 +563,11 @@ def consolidated_summary(spark: SparkSession, folder: str) -> DataFrame:
     return consolidation.consolidated_summary(_tables(spark, folder), default_request())
 
 
+def consolidated_balance_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance sheet of each company group, its members' accounts merged by number."""
+    return consolidation.consolidated_balance_sheet(_tables(spark, folder), default_request())
+
+
 def party_ageing(spark: SparkSession, folder: str) -> DataFrame:
     """Open balance of every customer and supplier at each period end, by age."""
     return ageing.party_ageing(_tables(spark, folder), default_request())
