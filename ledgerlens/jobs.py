@@ -27,7 +27,7 @@ from ledgerlens.operators.balances import (compute_balances, hierarchy_rollup as
 from ledgerlens.plans import (ageing, consolidation, queue, reconciliation, restatement, schedules,
                               statement as st, views)
 from ledgerlens.session import checkpoint_dir
-from ledgerlens.sources import export, ledger
+from ledgerlens.sources import export, ledger, repair
 from ledgerlens.sources.tables import Tables, read_tables
 from ledgerlens.spec import default_request
 from ledgerlens.streaming import ledger_stream
@@ -86,6 +86,14 @@ def posting_validation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(found.schema).parquet(path)
 
 
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write quarantined lines whose account differs from one in the chart only by case or white
+    space as clean ones; return what was found for every line with an unknown account."""
+    path = _scratch(spark, "quarantine_repair")
+    repair.repair_quarantine(_tables(spark, folder), path)
+    return spark.read.parquet(f"{path}/repairs")
+
+
 def ledger_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines up to each company's report end, no lower bound, default-book filter."""
     t = _tables(spark, folder)

@@ -87,6 +87,12 @@ def validated_lines(tables: Tables, columns: list[str] | None = None) -> DataFra
     return with_reason(live_lines(tables, need), tables)
 
 
+def with_net(lines: DataFrame) -> DataFrame:
+    """Lines with NULL amounts as 0 and ``net`` = debit - credit."""
+    return (lines.withColumn("debit", amount("debit")).withColumn("credit", amount("credit"))
+            .withColumn("net", (F.col("debit") - F.col("credit")).cast("decimal(19,2)")))
+
+
 def clean_lines(tables: Tables, columns: list[str] | None = None) -> DataFrame:
     """Clean lines: debit and credit with NULL as 0 and ``net`` = debit - credit.
 
@@ -98,11 +104,9 @@ def clean_lines(tables: Tables, columns: list[str] | None = None) -> DataFrame:
             c for c in CLEAN_COLUMNS if c in set(columns) | {"debit", "credit", "net"}]
         return tables.clean_until().select(*keep)
     lines = validated_lines(tables, columns).where(F.col("reason").isNull())
-    out = (lines.withColumn("debit", amount("debit")).withColumn("credit", amount("credit"))
-           .withColumn("net", (F.col("debit") - F.col("credit")).cast("decimal(19,2)")))
     keep = CLEAN_COLUMNS if columns is None else [
         c for c in CLEAN_COLUMNS if c in set(columns) | {"debit", "credit", "net"}]
-    return out.select(*keep)
+    return with_net(lines).select(*keep)
 
 
 def quarantine(tables: Tables) -> DataFrame:
@@ -121,10 +125,7 @@ def ingest(tables: Tables, clean_path: str, quarantine_path: str) -> None:
     # Both tables come from one pass over the ledger; the validated lines are kept
     # (memory, spilling to disk) for the second write and recomputed if lost.
     validated = validated_lines(tables).persist()
-    clean = (validated.where(F.col("reason").isNull())
-             .withColumn("debit", amount("debit")).withColumn("credit", amount("credit"))
-             .withColumn("net", (F.col("debit") - F.col("credit")).cast("decimal(19,2)"))
-             .select(*CLEAN_COLUMNS)
+    clean = (with_net(validated.where(F.col("reason").isNull())).select(*CLEAN_COLUMNS)
              .withColumn("posting_year", F.year("posting_date")))
     # Rebalancing by the partition columns lets adaptive execution write one file for
     # a small company-year and split a hot one (a third of the ledger, say) into
