@@ -24,8 +24,8 @@ from ledgerlens.operators import master, requests, summary
 from ledgerlens.operators.balances import (compute_balances, hierarchy_rollup as _rollup,
                                            opening_rollup, request_lines,
                                            section_totals as _sections)
-from ledgerlens.plans import (ageing, consolidation, queue, reconciliation, restatement, schedules,
-                              statement as st, views)
+from ledgerlens.plans import (ageing, consolidation, dimensions, income, queue, reconciliation, restatement,
+                              schedules, statement as st, views, vouchers, year_end)
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import export, ledger, repair
 from ledgerlens.sources.tables import Tables, read_tables
@@ -586,6 +586,38 @@ def balance_sheet_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return restatement.balance_sheet_restatement(_tables(spark, folder), default_request())
 
 
+def balance_sheet_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance sheets by branch, cost centre and project, with subtotals for every combination."""
+    return dimensions.balance_sheet_by_dimension(_tables(spark, folder), default_request())
+
+
+# ---------------------------------------------------------------- income, cash and tax
+
+def income_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Income and expense of every company by fiscal year, with section totals and net profit."""
+    return income.income_statement(_tables(spark, folder), default_request())
+
+
+def income_statement_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Income and expense beside the balance sheet's profit, and the lines that explain a difference."""
+    return income.income_statement_check(_tables(spark, folder), default_request())
+
+
+def cash_flow_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening cash, receipts and payments by the account on the other side, and closing cash."""
+    return vouchers.cash_flow_statement(_tables(spark, folder), default_request())
+
+
+def sales_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly sales and purchases of every customer and supplier, with the tax charged."""
+    return vouchers.sales_purchase_summary(_tables(spark, folder), default_request(periodicity="Quarterly"))
+
+
+def year_end_closing_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries that move each ended fiscal year's profit or loss to retained earnings."""
+    return year_end.closing_entries(_tables(spark, folder), LEDGER_FROM, LEDGER_TO)
+
+
 # ---------------------------------------------------------------- queued requests
 
 def queued_balance_sheets(spark: SparkSession, folder: str) -> DataFrame:

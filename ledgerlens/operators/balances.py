@@ -33,11 +33,25 @@ def request_lines(tables: Tables, request: ReportRequest, extra: tuple[str, ...]
     wanted = list(dict.fromkeys([*LINE_COLUMNS, *extra,
                                  *(["cost_center"] if request.cost_centers else []),
                                  *(["project"] if request.projects else []), *dims]))
-    lines = clean_lines(tables, wanted)
+    return requested(clean_lines(tables, wanted), tables, request)
+
+
+def requested(lines: DataFrame, tables: Tables, request: ReportRequest) -> DataFrame:
+    """The lines that pass the request's book, cost centre, project and dimension filters."""
     lines = finance_book_filter(lines, tables.companies, request.finance_book,
                                 request.include_default_book_entries)
     lines = cost_center_project_filter(lines, request.cost_centers, request.projects)
-    return dimension_filter(lines, dims)
+    return dimension_filter(lines, dict(request.dimensions))
+
+
+def placed_lines(tables: Tables, request: ReportRequest,
+                 extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The request's lines with their date ``bucket``, its periods, and the buckets' bounds."""
+    periods = materialize(request_periods(tables.companies, tables.fiscal_years, request, tables.years()))
+    cuts = period_cuts(periods)
+    if tables.clean is not None:
+        tables = tables.up_to(periods.agg(F.max("to_date")).first()[0])
+    return assign_bucket(request_lines(tables, request, extra), cuts), periods, bucket_bounds(cuts)
 
 
 def bucket_totals(lines: DataFrame, cuts: DataFrame, keep_after_last: bool = False) -> DataFrame:
