@@ -65,7 +65,8 @@ def trusted_text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how much more it reads like trusted texts than like the corpus at large."""
     docs = read(spark, sf_dir, "documents")
     good = read(spark, sf_dir, "labels").where((F.col("quality") == 1) & ~held_out()).select("doc_id").distinct()
-    return lm_scoring.score_by_difference(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))
+    return lm_scoring.score_by_difference(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"),
+                                          tokenizer_path())
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ question. The most likely path (Viterbi) gives every line its role.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,15 +61,22 @@ def _seen(line: str, blank: bool, marker: str | None) -> np.ndarray:
 
 
 def parse(text: str | None) -> list[dict[str, str]]:
-    """The turns of one transcript, without their markers. Turns left empty are dropped."""
+    """The turns of one transcript, without their markers. Turns left empty are dropped.
+
+    A marker is the name of a role, or another name that begins several lines: "Warning:" once is text.
+    """
     lines, seen, blank = [], [], False
-    for line in (text or "").split("\n"):
+    whole = (text or "").split("\n")
+    names = Counter(found[1].lower() for found in map(MARKER.match, whole) if found)
+    for line in whole:
         if not line.strip():
             blank = True
             if lines:
                 lines[-1] = (lines[-1][0] + "\n", *lines[-1][1:])
             continue
         found = MARKER.match(line)
+        if found and found[1].lower() not in ROLE_OF and names[found[1].lower()] < 2:
+            found = None
         lines.append((line, found))
         seen.append(_seen(line, blank, found and found[1].lower()))
         blank = False

@@ -40,6 +40,14 @@ def test_unknown_names_take_turns():
         "user", "assistant", "user", "assistant"]
 
 
+def test_words_before_a_colon_stay():
+    assert parse("User: Is the lamp on?\n\nYes: the lamp is lit.\n\nUser: And now?\n\nWarning: unplug it first."
+                 "\n\nUser: Thanks.") == [
+        {"role": "user", "text": "Is the lamp on?"}, {"role": "assistant", "text": "Yes: the lamp is lit."},
+        {"role": "user", "text": "And now?"}, {"role": "assistant", "text": "Warning: unplug it first."},
+        {"role": "user", "text": "Thanks."}]
+
+
 def test_rows_with_odd_texts(spark):
     texts = [(1, CHAT), (1, CHAT), (2, None), (3, ""), (4, "\n \n"), (None, "User: hi"), (5, "User: a\n" + "word\n" * 20_000)]
     df = spark.createDataFrame(texts, "transcript_id long, text string").selectExpr("*", "1 AS turns", "2 AS rendered")
