@@ -7,8 +7,8 @@ given the matches so far, is below a tolerance. The pairs left are verified exac
 
 Groups are found without expanding them into all their pairs. First every member of a bucket is compared
 with one of its members only, and what belongs together by then needs no further comparison. After that
-each text outside its bucket's largest group is compared with all members of other groups, and no
-promising pair found so is left unverified.
+each text outside its bucket's largest group is compared with all members of other groups, on three times
+as many values more, and no promising pair found so is left unverified.
 
 The links of each text are counted afterwards, exactly and within its group. A group is cut into blocks
 of bounded size; each pair of blocks is one piece of work and returns only a sum per text.
@@ -39,9 +39,13 @@ BLOCK = 32
 COUNTED_TEXTS, COUNTED_BYTES = 1024, 4 << 20
 COUNTED_SHINGLES = 4096
 SKETCH = [f"sketch{k}" for k in range(VALUES // BLOCK)]
+# Further values, for texts that are still open once the groups of clear cases are known.
+MORE_VALUES = 768
+MORE_SKETCH = [f"more{k}" for k in range(MORE_VALUES // BLOCK)]
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
+_MORE_FACTORS = np.random.default_rng(12).integers(1, 1 << 63, MORE_VALUES, dtype=np.uint64) | np.uint64(1)
 _SELECTIONS = np.array([_RANDOM.choice(VALUES, KEY_VALUES, replace=False) for _ in range(KEYS)])
 
 
@@ -67,12 +71,12 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return text[order], hashes[order]
 
 
-def signatures(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(texts: pa.Array, size: int, factors: np.ndarray = _FACTORS) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of the texts that have words, and their MinHash values, one row each."""
     text, hashes = _shingles(texts, size)
     first = np.flatnonzero(np.r_[True, np.diff(text) != 0][:len(text)])
-    values = np.empty((len(first), VALUES), np.uint32)
-    for k, factor in enumerate(_FACTORS if len(first) else []):
+    values = np.empty((len(first), len(factors)), np.uint32)
+    for k, factor in enumerate(factors if len(first) else []):
         values[:, k] = np.minimum.reduceat((hashes * factor) >> np.uint64(32), first)
     return text[first], values
 
@@ -87,37 +91,48 @@ def bucket_keys(values: np.ndarray) -> np.ndarray:
 
 def sketches(values: np.ndarray) -> np.ndarray:
     """Two bits of every value, packed in order into 64-bit numbers, per text."""
-    bits = (values & np.uint32(3)).astype(np.uint64).reshape(len(values), len(SKETCH), BLOCK)
+    bits = (values & np.uint32(3)).astype(np.uint64).reshape(len(values), values.shape[1] // BLOCK, BLOCK)
     return np.bitwise_or.reduce(bits << np.arange(0, 2 * BLOCK, 2, dtype=np.uint64), axis=2).view(np.int64)
 
 
-def least_matches(threshold: float, tolerance: float) -> list[int]:
-    """After each block of values: the fewest matches with which a pair stays.
+def fewest_matches(n: int, threshold: float, tolerance: float) -> int:
+    """The fewest matches in ``n`` values with which a pair stays.
 
     Two bits match with chance 1/4 + 3/4 s at similarity s. With every s equally likely beforehand,
     m matches in n values leave the chance P(Binomial(n + 1, p) <= m) / P(Binomial(n + 1, 1/4) <= m)
     that s is at least the threshold, where p is the chance of a match at the threshold.
     """
-    def at_most(m: int, n: int, p: float) -> float:
-        return sum(comb(n, k) * p ** k * (1 - p) ** (n - k) for k in range(m + 1))
+    def at_most(p: float) -> np.ndarray:
+        return np.cumsum([comb(n + 1, k) * p ** k * (1 - p) ** (n + 1 - k) for k in range(n + 1)])
+
+    return int(np.argmax(at_most(0.25 + 0.75 * threshold) >= tolerance * at_most(0.25)))
 
-    at_threshold = 0.25 + 0.75 * threshold
-    return [next(m for m in range(n + 1)
-                 if at_most(m, n + 1, at_threshold) >= tolerance * at_most(m, n + 1, 0.25))
-            for n in range(BLOCK, VALUES + 1, BLOCK)]
+
+def least_matches(threshold: float, tolerance: float) -> list[int]:
+    """The fewest matches with which a pair stays after each block of values."""
+    return [fewest_matches(n, threshold, tolerance) for n in range(BLOCK, VALUES + 1, BLOCK)]
+
+
+def _matches(name: str) -> Column:
+    """In how many values of a block two texts agree."""
+    differ = F.col(name).bitwiseXOR(F.col(f"other_{name}"))
+    return BLOCK - F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(0x5555555555555555))
 
 
 def _promising(threshold: float, tolerance: float) -> Column:
     """Whether a pair of sketches stays after every block."""
     stays, matches = F.lit(True), F.lit(0)
     for name, fewest in zip(SKETCH, least_matches(threshold, tolerance)):
-        differ = F.col(name).bitwiseXOR(F.col(f"other_{name}"))
-        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(0x5555555555555555)
-        matches = matches + BLOCK - F.bit_count(differ)
+        matches = matches + _matches(name)
         stays = stays & (matches >= fewest)
     return stays
 
 
+def _still_promising(threshold: float, tolerance: float) -> Column:
+    """The same question once more, on the further values."""
+    return sum((_matches(name) for name in MORE_SKETCH), F.lit(0)) >= fewest_matches(MORE_VALUES, threshold, tolerance)
+
+
 def _signature_rows(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -131,6 +146,15 @@ def _signature_rows(size: int):
     return rows
 
 
+def _more_rows(size: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            at, values = signatures(part.column("text"), size, _MORE_FACTORS)
+            yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(at)), *map(pa.array, sketches(values).T)],
+                                             names=["node", *MORE_SKETCH])
+    return rows
+
+
 def _content_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         yield pa.RecordBatch.from_arrays(
@@ -189,10 +213,14 @@ def _similar_groups(buckets: DataFrame, texts: DataFrame, size: int, threshold:
     links = _verify(_with_one_each(buckets).where(promising), texts, size, threshold)
     groups = connected_groups(links)
     members = _unsettled(buckets, groups)
+    # Where many texts are almost similar, the first values alone would leave most of their pairs.
+    still_open = texts.join(members.select("node").distinct().hint("merge"), "node", "left_semi").select("node", "text")
+    members = members.join(still_open.mapInArrow(
+        _more_rows(size), ", ".join(["node long", *[f"{c} long" for c in MORE_SKETCH]])).dropDuplicates(["node"]), "node")
     between = members.where(F.col("group") != F.col("main")).join(_others(members), "key").where(
         (F.col("group") != F.col("other_group"))
         & ((F.col("other_group") == F.col("main")) | (F.col("node") < F.col("other_node"))))
-    found = _verify(between.where(promising), texts, size, threshold)
+    found = _verify(between.where(promising & _still_promising(threshold, tolerance)), texts, size, threshold)
     if found.isEmpty():
         return groups
     joined = materialize(found.unionAll(groups.where("item <> group")))
