@@ -1,27 +1,21 @@
 """Deliveries of ledger lines, each kept as it came in an ordinary Parquet partition with its number.
 
 Nothing is merged when a delivery arrives. The current version of a line is the one with the greatest
-``modified`` among all deliveries, found by grouping on ``entry_id`` when someone asks. A delivery
-counts once Spark has marked its partition complete. One that was stopped midway is simply written
-again: rows that are there twice are copies, and copies of a version change nothing.
+``modified`` among all deliveries, found when someone asks. A delivery counts once Spark has marked
+its partition complete. One that was stopped midway is simply written again: rows that are there twice
+are copies, and copies of a version change nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledgerlens.functions.versions import latest
 from ledgerlens.sources.schemas import GL_POSTINGS
 
 POSTING_TYPES = {f.name: f.dataType.simpleString() for f in GL_POSTINGS}
 
 
-def latest(rows: DataFrame, key: str = "entry_id", order: str = "modified") -> DataFrame:
-    """One row per key: the greatest ``order`` wins."""
-    cols = [c for c in rows.columns if c != key]
-    return (rows.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_v"))
-            .select(key, *[F.col("_v")[c].alias(c) for c in cols]))
-
-
 class Deliveries:
     """Numbered deliveries of rows under ``root``; ``types`` has their columns."""
 

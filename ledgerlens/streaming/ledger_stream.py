@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlens.functions.bounded import broadcast_if_bounded, materialize
+from ledgerlens.functions.bounded import materialize
 from ledgerlens.functions.money import MONEY, amount, money_sum
+from ledgerlens.functions.versions import latest, latest_of_few, split_by_keys
 from ledgerlens.operators.calendar import containing_year
 from ledgerlens.sources.ledger import CLEAN_COLUMNS, with_reason
 from ledgerlens.sources.schemas import GL_POSTINGS
 from ledgerlens.sources.tables import Tables
-from ledgerlens.streaming.deliveries import POSTING_TYPES, Deliveries, latest
+from ledgerlens.streaming.deliveries import POSTING_TYPES, Deliveries
 
 FILES_PER_BATCH = 256
 CHECKED_TYPES = POSTING_TYPES | {"reason": "string"}
@@ -79,14 +80,18 @@ class DailySumsSink(LedgerSink):
         super().__call__(batch, batch_id)
         lines, columns = self.deliveries(spark), ["entry_id", *DAY, "debit", "credit", "is_cancelled", "reason", "modified"]
         new = lines.read().where(F.col("delivery") == batch_id).select(*columns)
-        signed = _counting(latest(new)).withColumn("sign", F.lit(1))
         if lines.numbers()[0] < batch_id:
-            # Earlier lines are filtered where they are read; only versions of delivered lines are shuffled.
-            ids = materialize(new.select("entry_id").distinct())
-            old = materialize(latest(lines.read(batch_id).select(*columns).join(
-                broadcast_if_bounded(ids), "entry_id", "left_semi")))
-            signed = _counting(latest(old.unionByName(new))).withColumn("sign", F.lit(1)).unionByName(
+            # Ids alone are shuffled to find the delivered lines that have other versions; whole lines only for those.
+            earlier = lines.read(batch_id).select(*columns)
+            ids = new.select("entry_id", F.lit(True).alias("new")).unionAll(earlier.select("entry_id", F.lit(False)))
+            again = materialize(ids.repartition("entry_id").groupBy("entry_id").agg(
+                F.count(F.lit(1)).alias("n"), F.max("new").alias("new")).where("new AND n > 1").select("entry_id"))
+            several, single = split_by_keys(new, again)
+            old = materialize(latest(split_by_keys(earlier, again)[0]))
+            signed = _counting(single.unionByName(latest(old.unionByName(several)))).withColumn("sign", F.lit(1)).unionByName(
                 _counting(old).withColumn("sign", F.lit(-1)))
+        else:
+            signed = _counting(latest_of_few(new)).withColumn("sign", F.lit(1))
         change = signed.groupBy(*DAY).agg(
             *[money_sum(F.col(c) * F.col("sign")).alias(c) for c in ("debit", "credit")],
             F.sum("sign").cast("bigint").alias("lines"))
