@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlens.functions.versions import latest
+from ledgerlens.functions.versions import latest_of_few
 from ledgerlens.sources.schemas import GL_POSTINGS
 
 POSTING_TYPES = {f.name: f.dataType.simpleString() for f in GL_POSTINGS}
@@ -45,4 +45,4 @@ class Deliveries:
 
     def current(self) -> DataFrame:
         """The current version of every line."""
-        return latest(self.read().select(*self.types))
+        return latest_of_few(self.read().select(*self.types))

@@ -40,3 +40,11 @@ def test_daily_sums_compare_only_lines_with_several_versions(spark, monkeypatch)
     sink(frame(spark, GL_POSTINGS, [CHANGED, *LINES[200:]]), 1)
     assert [(r["debit"], r["lines"]) for r in sink.read_daily(spark).collect()] == [(sum(range(2, 302)), 300)]
     assert compared and max(compared) < 10
+
+
+def test_streamed_lines_with_one_version_stay_in_place(spark):
+    """Only the changed line is moved to be compared; the others come back in stored order."""
+    sink = _sink(spark, ledger_stream.LedgerSink)
+    sink(frame(spark, GL_POSTINGS, [*LINES, CHANGED]).coalesce(1), 0)
+    found = [(r["entry_id"], r["remarks"]) for r in sink.read_clean(spark).collect()]
+    assert found == [(k, None) for k in range(299, 0, -1)] + [(300, "changed")]
