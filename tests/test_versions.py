@@ -5,6 +5,7 @@ import uuid
 
 from ledgerlens.functions.versions import latest, latest_of_few
 from ledgerlens.session import checkpoint_dir
+from ledgerlens.sources.ledger import current_versions
 from ledgerlens.sources.schemas import GL_POSTINGS
 from ledgerlens.streaming import ledger_stream
 from tests.builders import account, calendar_years, company, frame, posting, tables
@@ -48,3 +49,8 @@ def test_streamed_lines_with_one_version_stay_in_place(spark):
     sink(frame(spark, GL_POSTINGS, [*LINES, CHANGED]).coalesce(1), 0)
     found = [(r["entry_id"], r["remarks"]) for r in sink.read_clean(spark).collect()]
     assert found == [(k, None) for k in range(299, 0, -1)] + [(300, "changed")]
+
+
+def test_ingested_lines_with_one_version_stay_in_place(spark):
+    found = current_versions(frame(spark, GL_POSTINGS, [*LINES, CHANGED]).coalesce(1)).collect()
+    assert [r["entry_id"] for r in found] == [*range(299, 0, -1), 300]
