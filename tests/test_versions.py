@@ -8,6 +8,7 @@ from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.ledger import current_versions
 from ledgerlens.sources.schemas import GL_POSTINGS
 from ledgerlens.streaming import ledger_stream
+from ledgerlens.streaming.deliveries import Deliveries
 from tests.builders import account, calendar_years, company, frame, posting, tables
 
 CHART = [account("A", "1000 Assets", None, "Asset", True), account("A", "1100 Cash", "1000 Assets", "Asset", False)]
@@ -54,3 +55,9 @@ def test_streamed_lines_with_one_version_stay_in_place(spark):
 def test_ingested_lines_with_one_version_stay_in_place(spark):
     found = current_versions(frame(spark, GL_POSTINGS, [*LINES, CHANGED]).coalesce(1)).collect()
     assert [r["entry_id"] for r in found] == [*range(299, 0, -1), 300]
+
+
+def test_merged_lines_with_one_version_stay_in_place(spark):
+    merged = Deliveries(spark, f"{checkpoint_dir(spark).rstrip('/')}/tests/versions/{uuid.uuid4().hex}")
+    merged.add(frame(spark, GL_POSTINGS, [*LINES, CHANGED]).coalesce(1), 0)
+    assert [r["entry_id"] for r in merged.current().collect()] == [*range(299, 0, -1), 300]
